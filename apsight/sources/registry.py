@@ -26,6 +26,11 @@ CSV_OPTIONS = {
 }
 
 
+# The writer quotes empty strings and leaves nulls unquoted and empty; the
+# reader maps only that unquoted empty field to null, so "" reads back as "".
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """Registry lines as ``(line_no, line)``, one row per text line in file order."""
     return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
@@ -78,7 +83,7 @@ def sink_vendor_csv(lookup: DataFrame, path: str) -> None:
 
 def scan_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a lookup CSV written by :func:`sink_vendor_csv` with declared columns."""
-    return spark.read.schema(LOOKUP_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(LOOKUP_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def vendor_registry_build(lines: DataFrame, path: str) -> DataFrame:
