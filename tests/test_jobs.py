@@ -16,8 +16,9 @@ JOB_MODULES = (areas, ingest, reference_flow, area_model, state, streams)
 
 def job(name):
     for mod in JOB_MODULES:
-        if hasattr(mod, name):
-            return getattr(mod, name)
+        fn = getattr(mod, name, None)
+        if fn is not None and fn.__module__ == mod.__name__:
+            return fn
     raise KeyError(name)
 
 
