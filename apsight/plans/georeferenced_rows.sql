@@ -1,63 +1,13 @@
--- Georeferenced observations: typed, in the city box, vendor by exact prefix,
--- and every census block whose rings strictly contain the point (even-odd
--- rule over all rings, boundary excluded).  DuckDB dialect.
-WITH obs AS (
-    SELECT 2017 AS snapshot, id, bssid, lat AS lat_t, lon AS lon_t FROM ap_dump_2017
-    UNION ALL SELECT 2018, id, bssid, lat, lon FROM ap_dump_2018
-    UNION ALL SELECT 2019, id, bssid, lat, lon FROM ap_dump_2019
-),
-typed AS (
-    SELECT snapshot, id, bssid,
-           CAST(trim(lat_t) AS DOUBLE) AS lat, CAST(trim(lon_t) AS DOUBLE) AS lon
-    FROM obs
-    WHERE regexp_full_match(trim(lat_t), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-      AND regexp_full_match(trim(lon_t), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-),
-boxed AS (
-    SELECT *,
-           CASE WHEN length(bssid) > 6 THEN substr(bssid, 1, length(bssid) - 6) ELSE '' END AS oui,
-           CASE WHEN length(bssid) > 6 THEN substr(bssid, 7, length(bssid) - 6) ELSE '' END AS nic
-    FROM typed
-    WHERE lat BETWEEN -33.65 AND -33.28 AND lon BETWEEN -70.81 AND -70.50
-),
-assignments AS (
-    SELECT line_no,
-           trim(substr(line, 1, strpos(line, '(base 16)') - 1), ' ' || chr(9) || chr(13) || chr(10)) AS oui,
-           trim(substr(line, strpos(line, '(base 16)') + 9), ' ' || chr(9) || chr(13) || chr(10)) AS vendor
-    FROM oui_registry
-    WHERE strpos(line, '(base 16)') > 0
-),
-lookup AS (
-    SELECT oui, arg_max(vendor, line_no) AS vendor FROM assignments GROUP BY oui
-),
-layer AS (
-    SELECT manzent AS block_id, trim(des_comu) AS commune, comuna AS commune_code,
-           cod_zon AS zone, cod_ent AS block,
-           list_transform(rings, lambda r: CASE WHEN len(r) > 0 AND r[1] <> r[len(r)]
-                                              THEN list_append(r, r[1]) ELSE r END) AS rings
-    FROM census_blocks
-    WHERE rings IS NOT NULL AND len(rings) >= 1
-),
-edged AS (
-    SELECT block_id, commune, commune_code, zone, block,
-           list_min(list_transform(flatten(rings), lambda p: p.x)) AS min_x,
-           list_max(list_transform(flatten(rings), lambda p: p.x)) AS max_x,
-           list_min(list_transform(flatten(rings), lambda p: p.y)) AS min_y,
-           list_max(list_transform(flatten(rings), lambda p: p.y)) AS max_y,
-           flatten(list_transform(rings, lambda r: list_transform(range(1, len(r)),
-               lambda i: {'ax': r[i].x, 'ay': r[i].y, 'bx': r[i + 1].x, 'by': r[i + 1].y}))) AS edges
-    FROM layer
-),
-vendored AS (
-    SELECT b.*, l.vendor FROM boxed b JOIN lookup l ON b.oui = l.oui
-)
+-- Georeferenced observations: vendored rows paired with every census block
+-- whose rings strictly contain the point (even-odd rule over all rings,
+-- boundary excluded).  DuckDB dialect.
 SELECT v.snapshot, v.id, v.bssid, v.lat, v.lon, v.oui, v.nic, v.vendor,
        e.block_id, e.commune, e.commune_code, e.zone, e.block,
        printf('POINT (%.6f %.6f)',
               round(CAST(CAST(v.lon AS VARCHAR) AS DECIMAL(24, 12)), 6),
               round(CAST(CAST(v.lat AS VARCHAR) AS DECIMAL(24, 12)), 6)) AS wkt
-FROM vendored v
-JOIN edged e
+FROM ({vendored_rows}) v
+JOIN ({block_edges}) e
   ON v.lon > e.min_x AND v.lon < e.max_x AND v.lat > e.min_y AND v.lat < e.max_y
 WHERE NOT list_bool_or(list_transform(e.edges, lambda g:
           ((g.bx - g.ax) * (v.lat - g.ay) - (v.lon - g.ax) * (g.by - g.ay)) = 0
