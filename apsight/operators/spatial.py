@@ -26,13 +26,19 @@ FALLBACK_CELL = 0.01
 MAX_ABS_COORD = 1.0e6
 
 
+# Cell size as a fraction of the median polygon extent.  Half the median
+# measured fastest on city blocks: about nine cells per polygon and one or
+# two candidate polygons per point.
+CELL_FRACTION = 0.5
+
+
 def choose_cell_size(layer: DataFrame) -> float:
-    """A cell size near the median polygon extent, from one aggregate over the layer."""
+    """A cell size of half the median polygon extent, from one aggregate over the layer."""
     extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
     median = layer.agg(F.percentile_approx(extent, 0.5, 1000).alias("m")).first()["m"]
     if median is None or not median > 0:
         return FALLBACK_CELL
-    return float(median)
+    return float(median) * CELL_FRACTION
 
 
 def polygon_cells(layer: DataFrame, cell: float) -> DataFrame:
@@ -44,6 +50,19 @@ def polygon_cells(layer: DataFrame, cell: float) -> DataFrame:
     )
 
 
+def spread_for_join(points: DataFrame) -> DataFrame:
+    """Spread a points table over the cluster's cores when it arrives in fewer partitions.
+
+    The exact test is the expensive part of the join and runs where the points
+    are.  Large inputs already have many file splits and are left alone;
+    small ones (a few files) are redistributed round-robin first.
+    """
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        return points.repartition(cores)
+    return points
+
+
 def _check_crs(points: DataFrame, point_col: str, layer: DataFrame) -> None:
     point_crs = points.schema[point_col].metadata.get("crs")
     layer_crs = layer.schema["rings"].metadata.get("crs")
@@ -94,7 +113,7 @@ def point_in_polygon_join(
     y = F.col(f"{point_col}.y")
     c = F.lit(cell)
     usable = (F.abs(x) < F.lit(MAX_ABS_COORD)) & (F.abs(y) < F.lit(MAX_ABS_COORD))
-    pts = points.withColumn("_px", F.when(usable, x)).withColumn("_py", F.when(usable, y))
+    pts = spread_for_join(points).withColumn("_px", F.when(usable, x)).withColumn("_py", F.when(usable, y))
     pts = pts.withColumn("_gx", F.floor(F.col("_px") / c)).withColumn("_gy", F.floor(F.col("_py") / c))
 
     px, py = pts["_px"], pts["_py"]
