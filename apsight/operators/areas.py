@@ -127,23 +127,35 @@ def area_share_change(georef: DataFrame, before: int = BEFORE, after: int = AFTE
     )
 
 
+def commune_names(layer: DataFrame) -> DataFrame:
+    """One trimmed name per commune code, from the block layer (a dimension)."""
+    return layer.groupBy("commune_code").agg(F.max("commune").alias("commune"))
+
+
 def commune_vendor_change(
     georef: DataFrame,
     before: int = BEFORE,
     after: int = AFTER,
     vendors: tuple[str, ...] = tuple(v.name for v in TRACKED_VENDORS),
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """Per commune and tracked vendor: network counts, shares and their change.
 
     One row per commune seen in either snapshot times each tracked vendor.
     The facts are reduced to per-(commune, snapshot, vendor) distinct counts;
-    everything after that works on a table of communes x vendors.
+    everything after that works on a table of communes x vendors.  ``names``
+    maps commune codes to names (see :func:`commune_names`); without it the
+    names are read from the rows.
     """
     counts = (
         georef.filter(F.col("snapshot").isin(before, after))
         .groupBy("commune_code", "snapshot", "vendor")
-        .agg(F.count_distinct("bssid").alias("n"), F.max("commune").alias("commune"))
+        .agg(F.count_distinct("bssid").alias("n"))
     )
+    # The commune name is an attribute of the code; taking it from the block
+    # dimension keeps string aggregates off the fact rows.
+    if names is None:
+        names = commune_names(georef.select("commune_code", "commune").distinct())
 
     def total(snap: int, vendor: str | None = None) -> F.Column:
         cond = F.col("snapshot") == snap
@@ -152,7 +164,6 @@ def commune_vendor_change(
         return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
 
     per_commune = counts.groupBy("commune_code").agg(
-        F.max("commune").alias("commune"),
         total(before).alias("total_before"),
         total(after).alias("total_after"),
         F.array(
@@ -166,7 +177,7 @@ def commune_vendor_change(
             ]
         ).alias("_v"),
     )
-    rows = per_commune.select(
+    rows = per_commune.join(names, "commune_code", "left").select(
         "commune_code", "commune", "total_before", "total_after", F.inline("_v")
     )
     share_b = F.try_divide(F.col("count_before").cast("double"), F.col("total_before").cast("double"))
@@ -219,13 +230,13 @@ def moved_devices(georef: DataFrame, before: int = BEFORE, after: int = AFTER) -
     mobile device contributes one entry per block it touched, bounded by the
     number of blocks, before its arrays are built.
     """
+    # The vendor follows from the MAC prefix, so it is a grouping key, not an aggregate.
     triples = (
         georef.filter(F.col("snapshot").isin(before, after))
-        .groupBy("bssid", "snapshot", "block_id")
-        .agg(F.max("vendor").alias("vendor"))
+        .select("bssid", "vendor", "snapshot", "block_id")
+        .distinct()
     )
-    per_device = triples.groupBy("bssid").agg(
-        F.max("vendor").alias("vendor"),
+    per_device = triples.groupBy("bssid", "vendor").agg(
         F.array_sort(F.collect_set(F.when(F.col("snapshot") == before, F.col("block_id")))).alias(f"blocks_{before}"),
         F.array_sort(F.collect_set(F.when(F.col("snapshot") == after, F.col("block_id")))).alias(f"blocks_{after}"),
     )

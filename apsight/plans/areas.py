@@ -50,7 +50,8 @@ def area_share_change(spark: SparkSession, folder: str) -> DataFrame:
 def commune_vendor_change(spark: SparkSession, folder: str) -> DataFrame:
     """Per commune and tracked vendor: how counts and shares changed from 2018 to 2019."""
     ds = Dataset(spark, folder)
-    return ops.commune_vendor_change(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER)
+    names = ops.commune_names(ds.layer())
+    return ops.commune_vendor_change(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER, names=names)
 
 
 def top_vendors_per_commune(spark: SparkSession, folder: str) -> DataFrame:
