@@ -57,6 +57,8 @@ def spread_for_join(points: DataFrame) -> DataFrame:
     are.  Large inputs already have many file splits and are left alone;
     small ones (a few files) are redistributed round-robin first.
     """
+    if points.isStreaming:
+        return points
     cores = points.sparkSession.sparkContext.defaultParallelism
     if points.rdd.getNumPartitions() < cores:
         return points.repartition(cores)
