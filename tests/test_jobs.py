@@ -160,3 +160,19 @@ def test_model_table_values_in_unit_interval(spark, small):
     for c in scaled:
         lo, hi = table.agg(F.min(c), F.max(c)).first()
         assert 0.0 <= lo <= hi <= 1.0
+
+
+ODD_CHECKS = [
+    "snapshot_ingest", "registry_last_wins", "georeference", "unmatched_observations",
+    "ingest_quality_report", "area_rollup", "commune_vendor_change", "row_differences",
+    "model_table", "access_point_state_merge", "moved_access_points",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
+def test_job_on_odd_rows(spark, name):
+    """Nulls, repeated rows and repeated keys: the jobs still agree with their statements."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows folder")
+    assert_same_rows(job(name)(spark, folder), duck_for(folder), reference_sql(name))
