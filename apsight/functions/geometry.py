@@ -59,7 +59,7 @@ def rings_extent(rings: Column) -> dict[str, Column]:
     }
 
 
-def _edges(rings: Column) -> Column:
+def ring_edges(rings: Column) -> Column:
     """All ring edges as ``struct<ax, ay, bx, by>``, consecutive points of closed rings."""
 
     def ring_edges(r: Column) -> Column:
@@ -76,7 +76,12 @@ def _edges(rings: Column) -> Column:
 
 
 def strictly_inside(rings: Column, px: Column, py: Column) -> Column:
-    """True when (px, py) lies inside the polygon by the even-odd rule and on no edge.
+    """True when (px, py) lies inside the polygon by the even-odd rule and on no edge."""
+    return inside_by_edges(ring_edges(rings), px, py)
+
+
+def inside_by_edges(edges: Column, px: Column, py: Column) -> Column:
+    """The even-odd test over a precomputed edge list (see :func:`ring_edges`).
 
     For an edge a -> b, ``cross = (bx - ax)(py - ay) - (px - ax)(by - ay)``.
     The edge crosses the ray to the right of the point when the point's y lies
@@ -102,5 +107,5 @@ def strictly_inside(rings: Column, px: Column, py: Column) -> Column:
         )
 
     start = F.struct(F.lit(0).alias("n"), F.lit(False).alias("edge"))
-    state = F.aggregate(_edges(rings), start, step)
+    state = F.aggregate(edges, start, step)
     return (~state["edge"]) & (state["n"] % 2 == 1)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apsight.functions.geometry import strictly_inside
+from apsight.functions.geometry import inside_by_edges, ring_edges
 from apsight.session import BROADCAST_MAX_BYTES, bounded_broadcast
 
 # Grid cells used when the layer gives no usable polygon size, in degrees.
@@ -96,11 +96,14 @@ def point_in_polygon_join(
     _check_crs(points, point_col, layer)
     cell = cell_size if cell_size else choose_cell_size(layer)
     poly_cols = [c for c in attributes if c in layer.columns]
-    cells = polygon_cells(
-        layer.select(*poly_cols, "rings", "min_x", "max_x", "min_y", "max_y"), cell
-    ).select(
+    # Edges are built once per polygon, before replication, and shipped with
+    # the cells; each candidate pair then only runs the crossing count.
+    polygons = layer.select(
+        *poly_cols, ring_edges(F.col("rings")).alias("_edges"), "min_x", "max_x", "min_y", "max_y"
+    )
+    cells = polygon_cells(polygons, cell).select(
         *[F.col(c).alias(f"_p_{c}") for c in poly_cols],
-        F.col("rings").alias("_rings"),
+        "_edges",
         F.col("min_x").alias("_min_x"),
         F.col("max_x").alias("_max_x"),
         F.col("min_y").alias("_min_y"),
@@ -108,8 +111,8 @@ def point_in_polygon_join(
         "_gx",
         "_gy",
     )
-    ring_bytes = F.size(F.flatten(F.col("_rings"))) * F.lit(16) + F.lit(96)
-    cells = bounded_broadcast(cells, max_bytes=max_broadcast_bytes, row_bytes=ring_bytes)
+    edge_bytes = F.size(F.col("_edges")) * F.lit(32) + F.lit(96)
+    cells = bounded_broadcast(cells, max_bytes=max_broadcast_bytes, row_bytes=edge_bytes)
 
     x = F.col(f"{point_col}.x")
     y = F.col(f"{point_col}.y")
@@ -126,7 +129,7 @@ def point_in_polygon_join(
         & (px < cells["_max_x"])
         & (py > cells["_min_y"])
         & (py < cells["_max_y"])
-        & strictly_inside(cells["_rings"], px, py)
+        & inside_by_edges(cells["_edges"], px, py)
     )
     joined = pts.join(cells, cond, how)
     return joined.select(
