@@ -245,3 +245,30 @@ def moved_devices(georef: DataFrame, before: int = BEFORE, after: int = AFTER) -
         & (F.size(f"blocks_{after}") > 0)
         & (F.col(f"blocks_{before}") != F.col(f"blocks_{after}"))
     )
+
+
+def area_level_change(georef: DataFrame, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+    """Count and share change of each vendor between two snapshots at every area level.
+
+    One grouping-sets pass gives distinct counts per (level, area, snapshot,
+    vendor); they are pivoted by snapshot and area totals are window sums over
+    the pivoted (area, vendor) rows.  Shares are null where the area has no
+    network in that snapshot, and 0 where only the vendor is absent.
+    """
+    rollup = area_rollup(georef.filter(F.col("snapshot").isin(before, after)))
+    area = ["level", "commune_code", "zone", "block_id"]
+    pivoted = _pivot_snapshots(rollup, [*area, "vendor"], before, after)
+    w = Window.partitionBy(*area)
+    out = pivoted.withColumn("total_before", F.sum("n_before").over(w)).withColumn(
+        "total_after", F.sum("n_after").over(w)
+    )
+    share_before = F.when(F.col("total_before") > 0, F.col("n_before") / F.col("total_before"))
+    share_after = F.when(F.col("total_after") > 0, F.col("n_after") / F.col("total_after"))
+    return out.select(
+        *area, "vendor",
+        F.col("n_before").cast("long"), F.col("n_after").cast("long"),
+        F.col("total_before").cast("long"), F.col("total_after").cast("long"),
+        share_before.alias("share_before"), share_after.alias("share_after"),
+        (F.col("n_after") - F.col("n_before")).cast("long").alias("count_change"),
+        (share_after - share_before).alias("share_change"),
+    )

@@ -95,3 +95,9 @@ def moved_access_points(spark: SparkSession, folder: str) -> DataFrame:
     """Devices georeferenced in 2018 and 2019 whose set of containing blocks changed."""
     ds = Dataset(spark, folder)
     return ops.moved_devices(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER)
+
+
+def area_level_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share change of each vendor, 2018 to 2019, at city, commune, zone and block level."""
+    ds = Dataset(spark, folder)
+    return ops.area_level_change(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER)

@@ -176,3 +176,12 @@ def test_job_on_odd_rows(spark, name):
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows folder")
     assert_same_rows(job(name)(spark, folder), duck_for(folder), reference_sql(name))
+
+
+def test_level_change_block_rows_equal_block_count_change(spark, small):
+    levels = areas.area_level_change(spark, small)
+    blocks = levels.filter(F.col("level") == "block").select("block_id", "vendor", "n_before", "n_after", "count_change")
+    direct = areas.area_count_change(spark, small).select(
+        "block_id", "vendor", "n_before", "n_after", F.col("change").alias("count_change")
+    )
+    assert sorted(rows_of_spark(blocks)) == sorted(rows_of_spark(direct))
