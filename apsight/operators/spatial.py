@@ -50,6 +50,27 @@ def polygon_cells(layer: DataFrame, cell: float) -> DataFrame:
     )
 
 
+def edges_for_cell(edges: F.Column, gx: F.Column, gy: F.Column, cell: float) -> F.Column:
+    """The edges that can matter for a point inside cell (gx, gy).
+
+    A rightward ray from a point in the cell can only cross, and the point can
+    only lie on, an edge that overlaps the cell's latitude band and does not
+    lie wholly left of the cell.  The band is widened by a small margin, so
+    rounding in the cell assignment never drops a relevant edge; extra edges
+    only cost time, the test itself stays exact.
+    """
+    margin = cell * 1e-6
+    x0 = gx * F.lit(cell) - F.lit(margin)
+    y0 = gy * F.lit(cell) - F.lit(margin)
+    y1 = (gy + 1) * F.lit(cell) + F.lit(margin)
+    return F.filter(
+        edges,
+        lambda e: (F.greatest(e["ay"], e["by"]) >= y0)
+        & (F.least(e["ay"], e["by"]) <= y1)
+        & (F.greatest(e["ax"], e["bx"]) >= x0),
+    )
+
+
 def spread_for_join(points: DataFrame) -> DataFrame:
     """Spread a points table over the cluster's cores when it arrives in fewer partitions.
 
@@ -103,7 +124,7 @@ def point_in_polygon_join(
     )
     cells = polygon_cells(polygons, cell).select(
         *[F.col(c).alias(f"_p_{c}") for c in poly_cols],
-        "_edges",
+        edges_for_cell(F.col("_edges"), F.col("_gx"), F.col("_gy"), cell).alias("_edges"),
         F.col("min_x").alias("_min_x"),
         F.col("max_x").alias("_max_x"),
         F.col("min_y").alias("_min_y"),
