@@ -215,3 +215,10 @@ def test_hand_traced_row_differences(spark, as_coded):
     expected = -0.75 if as_coded else 0.25 - 1 / 3
     assert d18.difp_Cisco_Systems_Inc == pytest.approx(expected)
     assert rows[(2019, 7)].difq_Cisco_Systems_Inc == 0.0
+
+
+def test_preview_is_ordered_top_k(spark):
+    from apsight.operators.preview import preview
+
+    df = spark.range(1000).repartition(7).withColumnRenamed("id", "k")
+    assert [r.k for r in preview(df, ["k"], 5).collect()] == [0, 1, 2, 3, 4]
