@@ -1,7 +1,7 @@
 """Row-level tracked-vendor features and the two-snapshot row comparison.
 
-These operators reproduce the original pipeline's per-row features so its
-outputs can be compared: one 0/1 flag per tracked vendor, a per-row
+These operators keep the historical per-row feature definitions so results
+stay comparable with earlier row-level tables: one 0/1 flag per tracked vendor, a per-row
 "proportion" of one over the number of tracked rows, year-tagged column names
 and the row-level difference table.  Totals are aggregates joined back by
 key or used as scalar subqueries, so no step needs the rows on one machine.
@@ -95,7 +95,7 @@ def tag_snapshot_columns(df: DataFrame, year: int, vendors=TRACKED_VENDORS) -> D
 
 
 def snapshot_features(georef_year: DataFrame, year: int, vendors=TRACKED_VENDORS) -> DataFrame:
-    """The per-year feature table of the original pipeline.
+    """The per-year row feature table.
 
     Flags, then shares over the year's tracked rows counted *before*
     deduplication (so repeated rows inflate the total), then whole-row
@@ -147,7 +147,7 @@ def difference_columns(
     the after flags *before* they are recomputed from the vendor name on every
     row (so before-side rows count as still present).  Shares are one over
     those totals on flagged rows.  ``difq = q_after - q_before``; ``difp`` is
-    ``p_after - q_before`` as the original code has it, or
+    ``p_after - q_before`` in its historical form, or
     ``p_after - p_before`` with ``as_coded=False``.
     """
     m_before = stacked.agg(_sum_flags(vendors, before_year)).scalar()

@@ -1,7 +1,6 @@
 """Georeferencing: box filter, MAC split, vendor join and point-in-polygon join.
 
-Replaces the single-machine spatial join of the original pipeline with one
-lazy Spark plan: typed observations are clipped to the city box, split into
+One lazy Spark plan instead of a single-machine spatial join: typed observations are clipped to the city box, split into
 prefix and device part, joined to the vendor lookup (broadcast) and to the
 census blocks (grid equi-join plus exact test).  No fact row leaves the
 executors.

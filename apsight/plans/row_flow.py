@@ -1,8 +1,8 @@
-"""The original pipeline's row-level dataflows, rebuilt as Spark jobs.
+"""Row-level dataflows: per-row vendor features, the two-snapshot row comparison and its model.
 
 Pooled features, per-year feature tables, the 2018/2019 row comparison, the
 scaled and indexed model table and the boosted-tree evaluation.  They keep
-the original semantics (including its quirks: per-row "proportions", the
+their historical definitions (including per-row "proportions" and the
 leaked label) so results can be compared; the area jobs in
 :mod:`apsight.plans.areas` are the recommended analysis.
 
@@ -66,7 +66,7 @@ def flagged_rows(ds: Dataset) -> DataFrame:
 
 
 def snapshot_feature_tables(ds: Dataset) -> tuple[DataFrame, DataFrame]:
-    """The 2018 and 2019 feature tables of the original per-year dataflow."""
+    """The 2018 and 2019 per-year feature tables."""
     pair = georeferenced_pair(ds)
     before = rf.snapshot_features(pair.filter(F.col("snapshot") == BEFORE), BEFORE)
     after = rf.snapshot_features(pair.filter(F.col("snapshot") == AFTER), AFTER)
@@ -252,7 +252,7 @@ def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """Row-level 2018/2019 comparison as originally coded (share minus the 2018 flag)."""
+    """Row-level 2018/2019 comparison in its historical form (share minus the 2018 flag)."""
     return difference_table(Dataset(spark, folder), as_coded=True)
 
 
@@ -282,7 +282,7 @@ def row_count_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_share_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-row 2019 share minus the 2018 flag, as originally coded."""
+    """Per-row 2019 share minus the 2018 flag, the historical share difference."""
     return _diff_projection(spark, folder, [rf.difp_col(v) for v in TRACKED_VENDORS])
 
 
@@ -306,7 +306,7 @@ def index_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The original training table: 18 scaled differences plus 5 scaled codes and indexes."""
+    """The row-level training table: 18 scaled differences plus 5 scaled codes and indexes."""
     return model_table_full(Dataset(spark, folder)).select(*model_table_columns())
 
 
@@ -317,7 +317,7 @@ def assemble_vector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_label(spark: SparkSession, folder: str) -> DataFrame:
-    """The original dependent variable and its leak flag.
+    """The row-level dependent variable and its leak flag.
 
     The label is the scaled Cisco count difference, which is the difference
     of two columns that are also features, so every row carries the leak.
@@ -399,7 +399,7 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_full_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Every original dataflow in one go: pooled features, per-year tables, comparison, model.
+    """Every row-level dataflow in one go: pooled features, per-year tables, comparison, model.
 
     Returns the model report with the sizes of the intermediate tables.
     """

@@ -29,7 +29,7 @@ class TrackedVendor:
     ``name`` is matched exactly against the registry name.  ``stem`` names the
     flag and share columns (``q_<stem>``, ``p<year>_<stem>``); ``tagged_stem``
     names the year-tagged count flag (``q<year>_<tagged_stem>``), which keeps
-    the historical spelling of the original feature tables.
+    the historical spelling of the row-level feature tables.
     """
 
     name: str

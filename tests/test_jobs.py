@@ -7,11 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from apsight.plans import area_model, areas, ingest, reference_flow, state, streams
+from apsight.plans import area_model, areas, ingest, row_flow, state, streams
 from apsight.plans.sql import available, reference_sql
 from tests.conftest import assert_same_rows, duck_for, rows_of_spark
 
-JOB_MODULES = (areas, ingest, reference_flow, area_model, state, streams)
+JOB_MODULES = (areas, ingest, row_flow, area_model, state, streams)
 
 
 def job(name):
@@ -145,8 +145,8 @@ def test_state_merge_matches_direct_aggregate(spark, small):
 
 
 def test_splits_are_disjoint_and_complete(spark, small):
-    split = reference_flow.train_test_split(spark, small)
-    table = reference_flow.model_table(spark, small)
+    split = row_flow.train_test_split(spark, small)
+    table = row_flow.model_table(spark, small)
     assert split.count() == table.count()
     holdout = area_model.commune_holdout_split(spark, small)
     per_commune = holdout.groupBy("commune_code").agg(F.count_distinct("split").alias("k"))
@@ -154,7 +154,7 @@ def test_splits_are_disjoint_and_complete(spark, small):
 
 
 def test_model_table_values_in_unit_interval(spark, small):
-    table = reference_flow.model_table(spark, small)
+    table = row_flow.model_table(spark, small)
     scaled = [c for c in table.columns if c.endswith("_Scaled")]
     assert len(scaled) == 23
     for c in scaled:
