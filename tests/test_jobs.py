@@ -185,3 +185,18 @@ def test_level_change_block_rows_equal_block_count_change(spark, small):
         "block_id", "vendor", "n_before", "n_after", F.col("change").alias("count_change")
     )
     assert sorted(rows_of_spark(blocks)) == sorted(rows_of_spark(direct))
+
+
+def test_reingesting_a_dump_replaces_its_partition(spark, small, tmp_path):
+    from apsight.plans.inputs import Dataset
+    from apsight.sources.dumps import read_observations, snapshot_ingest, write_observations
+
+    ds = Dataset(spark, small)
+    path = str(tmp_path / "observations")
+    d2018, d2019 = ds.dumps((2018, 2019))
+    for dump in (d2018, d2019, d2018):
+        valid, _ = snapshot_ingest(spark, [dump])
+        write_observations(valid, path)
+    stored = read_observations(spark, path)
+    expected, _ = snapshot_ingest(spark, [d2018, d2019])
+    assert sorted(rows_of_spark(stored), key=repr) == sorted(rows_of_spark(expected), key=repr)
