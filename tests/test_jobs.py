@@ -200,3 +200,22 @@ def test_reingesting_a_dump_replaces_its_partition(spark, small, tmp_path):
     stored = read_observations(spark, path)
     expected, _ = snapshot_ingest(spark, [d2018, d2019])
     assert sorted(rows_of_spark(stored), key=repr) == sorted(rows_of_spark(expected), key=repr)
+
+
+def test_row_model_report_laws(spark, small):
+    report = row_flow.train_and_evaluate(spark, small).first()
+    n_rows = row_flow.model_table(spark, small).count()
+    assert report.n_train + report.n_test == n_rows
+    assert report.tn + report.fp + report.fn + report.tp == report.n_test
+    assert report.accuracy == report.test_score
+    # The label is the difference of two features, so the trees recover it.
+    assert report.test_score >= 0.99
+
+
+def test_block_model_report_laws(spark, small):
+    report = {r.split: r for r in area_model.area_model_train_evaluate(spark, small).collect()}
+    features = area_model.area_extra_features(spark, small)
+    assert sum(r.n_rows for r in report.values()) == features.count()
+    for r in report.values():
+        assert 0.0 <= r.accuracy <= 1.0 and 0.5 <= r.majority_rate <= 1.0
+        assert 0 <= r.n_positive <= r.n_rows
