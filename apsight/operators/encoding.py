@@ -87,6 +87,42 @@ def frequency_index(df: DataFrame, column: str, index_col: str) -> DataFrame:
     )
 
 
+def frequency_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Frequency indexes of several text columns from one scan and one sort.
+
+    Returns ``(column, value, index)``.  The (column, value) pairs are
+    counted together, sorted by column, falling count and value across the
+    cluster, numbered as in :func:`frequency_index`, and each column's
+    numbers are rebased to start at 0.  One checkpoint covers all columns.
+    """
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+        ).alias("_p")
+    ).select("_p.column", "_p.value").filter(F.col("value").isNotNull())
+    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    ordered = counts.orderBy(F.asc("column"), F.desc("n"), F.asc("value")).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    )
+    ordered = ordered.checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
+    pos = F.col("_mid") - F.shiftleft(part, _POSITION_BITS)
+    with_part = ordered.withColumn("_part", part).withColumn("_pos", pos)
+    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    ).select("_part", "_offset")
+    # One row per partition of the sort, and one per indexed column: bounded, broadcast.
+    ranked = with_part.join(F.broadcast(offsets), "_part").withColumn("_g", F.col("_offset") + F.col("_pos"))
+    starts = ranked.groupBy("column").agg(F.min("_g").alias("_start"))
+    return ranked.join(F.broadcast(starts), "column").select(
+        "column", "value", (F.col("_g") - F.col("_start")).cast("double").alias("index")
+    )
+
+
 def index_categories(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a frequency index for each ``{column: index_column}``.
 
@@ -94,10 +130,13 @@ def index_categories(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     the value; small domains are broadcast after a size check, large ones
     shuffle.
     """
+    mapping = frequency_indexes(df, list(columns))
     out = df
     for column, index_col in columns.items():
-        mapping = frequency_index(df.filter(F.col(column).isNotNull()), column, index_col)
-        out = join_dimension(out, mapping, column, "left")
+        one = mapping.filter(F.col("column") == F.lit(column)).select(
+            F.col("value").alias(column), F.col("index").alias(index_col)
+        )
+        out = join_dimension(out, one, column, "left")
     return out
 
 
