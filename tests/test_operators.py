@@ -222,3 +222,27 @@ def test_preview_is_ordered_top_k(spark):
 
     df = spark.range(1000).repartition(7).withColumnRenamed("id", "k")
     assert [r.k for r in preview(df, ["k"], 5).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_scaling_agrees_with_spark_ml(spark):
+    from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    rows = [(float(i % 7) * 1.5 - 3, float(i % 5)) for i in range(50)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    ours = encoding.minmax_scale(df, ["a", "b"]).select("a_Scaled", "b_Scaled").collect()
+    vec = VectorAssembler(inputCols=["a", "b"], outputCol="v").transform(df)
+    ml = MinMaxScaler(inputCol="v", outputCol="s").fit(vec).transform(vec)
+    theirs = ml.select(vector_to_array("s").alias("s")).collect()
+    for o, t in zip(ours, theirs):
+        assert o.a_Scaled == pytest.approx(t.s[0]) and o.b_Scaled == pytest.approx(t.s[1])
+
+
+def test_indexing_agrees_with_spark_ml(spark):
+    from pyspark.ml.feature import StringIndexer
+
+    values = ["b", "a", "z", "z", "B", "q", "q", "a", "Ω", "é"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    ours = {r.v: r.vi for r in encoding.index_categories(df, {"v": "vi"}).collect()}
+    ml = StringIndexer(inputCol="v", outputCol="vi", stringOrderType="frequencyDesc").fit(df).transform(df)
+    assert ours == {r.v: r.vi for r in ml.collect()}
