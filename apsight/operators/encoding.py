@@ -57,19 +57,15 @@ def round_columns(df: DataFrame, columns: list[str], digits: int = 4) -> DataFra
     return df.withColumns({c: round_half_up(F.col(c), digits) for c in columns})
 
 
-def frequency_index(df: DataFrame, column: str, index_col: str) -> DataFrame:
-    """Map each distinct value of ``column`` to its rank by falling frequency.
+def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
+    """Number rows 0, 1, 2, ... in ``order`` without moving them to one task.
 
-    Ties go to the ascending code-point order of the text, so ``b, a, z, z, B``
-    gives z = 0, B = 1, a = 2, b = 3.  The counts are range-partitioned and
-    sorted across the cluster, each row's position within its partition is
-    read from ``monotonically_increasing_id``, and the partition offsets (one
-    row per partition) are added.  The sorted table is checkpointed so the
-    offsets and the positions come from the same materialised sort.
+    The rows are range-partitioned and sorted across the cluster, each row's
+    position within its partition is read from ``monotonically_increasing_id``
+    and the partition offsets (one row per partition) are added.  The sorted
+    table is checkpointed so offsets and positions come from the same sort.
     """
-    counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    ordered = counts.orderBy(F.desc("n"), F.asc("value")).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     pos = F.col("_mid") - F.shiftleft(part, _POSITION_BITS)
     with_part = ordered.withColumn("_part", part).withColumn("_pos", pos)
@@ -81,19 +77,29 @@ def frequency_index(df: DataFrame, column: str, index_col: str) -> DataFrame:
         ),
     ).select("_part", "_offset")
     # One row per partition of the sort: a bounded table, broadcast.
-    indexed = with_part.join(F.broadcast(offsets), "_part")
-    return indexed.select(
-        F.col("value").alias(column), (F.col("_offset") + F.col("_pos")).cast("double").alias(index_col)
-    )
+    numbered = with_part.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, F.col("_offset") + F.col("_pos")).drop("_part", "_pos", "_offset", "_mid")
+
+
+def frequency_index(df: DataFrame, column: str, index_col: str) -> DataFrame:
+    """Map each distinct value of ``column`` to its rank by falling frequency.
+
+    Ties go to the ascending code-point order of the text, so ``b, a, z, z, B``
+    gives z = 0, B = 1, a = 2, b = 3.  The ranking is a distributed global
+    numbering (:func:`global_row_number`), so a domain with one value per row
+    is indexed in full without collecting its labels.
+    """
+    counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = global_row_number(counts, [F.desc("n"), F.asc("value")], "_rank")
+    return ranked.select(F.col("value").alias(column), F.col("_rank").cast("double").alias(index_col))
 
 
 def frequency_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
     """Frequency indexes of several text columns from one scan and one sort.
 
-    Returns ``(column, value, index)``.  The (column, value) pairs are
-    counted together, sorted by column, falling count and value across the
-    cluster, numbered as in :func:`frequency_index`, and each column's
-    numbers are rebased to start at 0.  One checkpoint covers all columns.
+    Returns ``(column, value, index)``.  The (column, value) pairs are counted
+    together and numbered in (column, falling count, value) order; each
+    column's numbers are then rebased to start at 0.
     """
     pairs = df.select(
         F.explode(
@@ -101,22 +107,8 @@ def frequency_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
         ).alias("_p")
     ).select("_p.column", "_p.value").filter(F.col("value").isNotNull())
     counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    ordered = counts.orderBy(F.asc("column"), F.desc("n"), F.asc("value")).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    ordered = ordered.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
-    pos = F.col("_mid") - F.shiftleft(part, _POSITION_BITS)
-    with_part = ordered.withColumn("_part", part).withColumn("_pos", pos)
-    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_offset")
-    # One row per partition of the sort, and one per indexed column: bounded, broadcast.
-    ranked = with_part.join(F.broadcast(offsets), "_part").withColumn("_g", F.col("_offset") + F.col("_pos"))
+    ranked = global_row_number(counts, [F.asc("column"), F.desc("n"), F.asc("value")], "_g")
+    # One row per indexed column: bounded, broadcast.
     starts = ranked.groupBy("column").agg(F.min("_g").alias("_start"))
     return ranked.join(F.broadcast(starts), "column").select(
         "column", "value", (F.col("_g") - F.col("_start")).cast("double").alias("index")

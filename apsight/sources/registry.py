@@ -36,6 +36,25 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
 
 
+def read_registry_text(spark: SparkSession, path: str) -> DataFrame:
+    """Registry lines from the raw text file(s), numbered from 1 in file order.
+
+    Lines are split on line feeds only, so a carriage return stays part of its
+    line.  The order key is (file, split start, position in split), which
+    follows the file no matter how it is split; the numbering is distributed.
+    """
+    from apsight.operators.encoding import global_row_number
+
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_in_split"),
+    )
+    numbered = global_row_number(raw, ["_file", "_start", "_in_split"], "_n")
+    return numbered.select((F.col("_n") + 1).alias("line_no"), "line")
+
+
 def scan_vendor_registry(lines: DataFrame) -> DataFrame:
     """Keep lines that carry an assignment: they contain the exact ``(base 16)`` marker."""
     return lines.filter(F.col("line").contains(ASSIGNMENT_MARKER)).select("line_no", "line")

@@ -246,3 +246,26 @@ def test_indexing_agrees_with_spark_ml(spark):
     ours = {r.v: r.vi for r in encoding.index_categories(df, {"v": "vi"}).collect()}
     ml = StringIndexer(inputCol="v", outputCol="vi", stringOrderType="frequencyDesc").fit(df).transform(df)
     assert ours == {r.v: r.vi for r in ml.collect()}
+
+
+def test_registry_text_lines_numbered_in_file_order(spark, tmp_path):
+    from apsight.sources.registry import read_registry_text
+
+    # Made-up registry text with tabs, a carriage return and repeated prefixes.
+    lines = []
+    for i in range(3000):
+        lines.append(f"{i % 700:06X}     (base 16)\t\tVendor {i}" + ("\r" if i % 97 == 0 else ""))
+        lines.append(f"\t\t\t\tStreet {i}")
+        lines.append("")
+    path = tmp_path / "oui.txt"
+    path.write_text("\n".join(lines) + "\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    # The file is read in many splits, so numbering has to follow file order across them.
+    assert session.read.option("lineSep", "\n").text(str(path)).rdd.getNumPartitions() > 1
+    df = read_registry_text(session, str(path))
+    got = [(r.line_no, r.line) for r in df.orderBy("line_no").collect()]
+    assert got == list(enumerate(lines, start=1))
+    last = {r.oui: r.vendor for r in vendor_lookup(df).collect()}
+    assert last["000000"] == "Vendor 2800"
