@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apsight.llm.language import identify_languages, train_language_model
 from apsight.llm.packing import pack_documents
 from apsight.llm.simhash import near_duplicate_groups
 from apsight.llm.token_files import read_token_files, write_token_files
+from apsight.llm.text import held_out
+from apsight.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
 from apsight.session import run_folder
 
 
@@ -44,3 +47,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash and the smallest id of its near-duplicate group."""
     groups = near_duplicate_groups(_documents(spark, folder))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language, learned from the labelled documents not held out."""
+    docs = _documents(spark, folder)
+    out = held_out(5, 0)
+    model = train_language_model(docs.filter(~out))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled documents not held out."""
+    docs, out = _documents(spark, folder), held_out(4, 2)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    model = train_toxicity_model(docs.filter(~out).join(labels, "doc_id"))
+    scored = score_toxicity(docs, model)
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", out.alias("held_out"), "score", predicted.alias("predicted"))
