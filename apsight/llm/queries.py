@@ -15,6 +15,7 @@ from apsight.llm.language import identify_languages, train_language_model
 from apsight.llm.packing import pack_documents
 from apsight.llm.simhash import near_duplicate_groups
 from apsight.llm.token_files import read_token_files, write_token_files
+from apsight.llm.sketches import compare_with_edits
 from apsight.llm.text import held_out
 from apsight.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
 from apsight.session import run_folder
@@ -66,3 +67,18 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs, model)
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scored.select("doc_id", out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's sketch, compared with an edited copy and with the next document."""
+    found = compare_with_edits(_documents(spark, folder))
+    digits = lambda name: F.array_join(F.col(name).cast("array<string>"), " ")
+    return found.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited"), 256).alias("edited_sha256"),
+        digits("sketch").alias("fingerprint"),
+        digits("edited_sketch").alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
