@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from apsight.llm.language import identify_languages, train_language_model
 from apsight.llm.packing import pack_documents
+from apsight.llm.personal_data import PATTERNS, find_personal_data
 from apsight.llm.simhash import near_duplicate_groups
 from apsight.llm.token_files import read_token_files, write_token_files
 from apsight.llm.sketches import compare_with_edits
@@ -82,3 +83,11 @@ def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and places of pattern matches and of telling terms."""
+    found = find_personal_data(_documents(spark, folder))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
