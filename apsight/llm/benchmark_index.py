@@ -9,7 +9,8 @@ from collections import Counter
 import numpy as np
 
 K1, B = 1.2, 0.75
-BLOCK = 16
+# Items per block; blocks hold items of like length, whose impacts are alike.
+BLOCK = 4
 _WORDS = re.compile(r"[^\W_]+")
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 
@@ -32,19 +33,22 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
 
 
 class Postings:
-    """One term's items in order, their impacts, and the highest impact in each block."""
+    """One term's items in order, their impacts, and the highest impact in each block of items."""
 
     def __init__(self, found: list[tuple[int, float]]):
         self.items = [i for i, _ in found]
         self.impacts = [x for _, x in found]
         self.highest = max(self.impacts)
-        self.blocks = [max(self.impacts[a : a + BLOCK]) for a in range(0, len(found), BLOCK)]
+        self.blocks: dict[int, float] = {}
+        for i, x in found:
+            self.blocks[i // BLOCK] = max(x, self.blocks.get(i // BLOCK, 0.0))
 
 
 class BenchmarkIndex:
     """Items as (id, text). Impacts are shares of an item's score for its own text."""
 
     def __init__(self, items: list[tuple[int, str]]):
+        items = sorted(items, key=lambda item: len(terms(item[1])))
         self.ids = [i for i, _ in items]
         self.parts = [question_and_answer(t) for _, t in items]
         bags = [Counter(q + a) for q, a in self.parts]
@@ -62,8 +66,18 @@ class BenchmarkIndex:
                 found.setdefault(t, []).append((i, float(x / whole)))
         self.vocabulary = {t: n for n, t in enumerate(found, 1)}
         self.postings = [None, *map(Postings, found.values())]
-        # Term 0 stands for all words that no item has.
-        self.highest = np.array([0.0, *(p.highest for p in self.postings[1:])])
+        # All terms' block maxima in a row; term 0 stands for words that no item has.
+        maxima = [list(p.blocks.items()) if p else [] for p in self.postings]
+        self.first = np.cumsum([0, *map(len, maxima)])
+        self.block = np.array([n for m in maxima for n, _ in m], np.int64)
+        self.maximum = np.array([x for m in maxima for _, x in m])
+
+    def promising(self, query: np.ndarray, threshold: float) -> bool:
+        """Whether the terms' maxima in any block add up to ``threshold``."""
+        start = self.first[query]
+        count = self.first[query + 1] - start
+        places = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return bool(len(places)) and np.bincount(self.block[places], self.maximum[places]).max() >= threshold
 
     def search(self, query: set[int], threshold: float) -> list[tuple[int, float]]:
         """All items that score ``threshold`` or more, by block-max WAND."""
@@ -84,7 +98,7 @@ class BenchmarkIndex:
                 pivot += 1
             # Lists up to the pivot can hold the item; their current blocks bound its score.
             ahead = [bisect_left(p.items, item, at) for at, p in lists[: pivot + 1]]
-            bound = sum(p.blocks[a // BLOCK] for a, (_, p) in zip(ahead, lists) if a < len(p.items))
+            bound = sum(p.blocks.get(item // BLOCK, 0.0) for _, p in lists[: pivot + 1])
             if bound >= threshold:
                 score = sum(p.impacts[a] for a, (_, p) in zip(ahead, lists) if a < len(p.items) and p.items[a] == item)
                 if score >= threshold:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from apsight.llm.benchmark_index import BenchmarkIndex, overlap, terms
 from apsight.llm.text import chunks, whole_text
 
-# Share of an item's own BM25 score from which a passage is a candidate.
-THRESHOLD = 0.5
+# Share of an item's own BM25 score from which a passage is a candidate. A passage with
+# MIN_OVERLAP of an item's shingles has as large a share of its words.
+THRESHOLD = 0.65
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
 # Passages have at least this many words; twice the longest item where that is more.
@@ -24,17 +25,13 @@ RESULT = "doc_id long, item_id long, score double, question_overlap double, answ
 
 
 def _passages(words: list[str], index: BenchmarkIndex, size: int) -> Iterator[tuple[set[int], list[str]]]:
-    """Overlapping passages that can reach the threshold by the sum of their terms' highest impacts."""
+    """Overlapping passages whose terms can reach the threshold in some block of items."""
     known = index.vocabulary
-    ids = np.array([known.get(w, 0) for w in words], np.int32)
-    total = np.concatenate(([0.0], np.cumsum(index.highest[ids])))
-    starts = np.arange(0, max(1, len(ids) - size // 2), size // 2)
-    ends = np.minimum(starts + size, len(ids))
-    for a, b in zip(starts, ends):
-        if total[b] - total[a] >= THRESHOLD:
-            query = np.unique(ids[a:b])
-            if index.highest[query].sum() >= THRESHOLD:
-                yield set(query.tolist()), words[a:b]
+    ids = np.array([known.get(w, 0) for w in words], np.int64)
+    for at in range(0, max(1, len(ids) - size // 2), size // 2):
+        query = np.unique(ids[at : at + size])
+        if index.promising(query, THRESHOLD):
+            yield set(query.tolist()), words[at : at + size]
 
 
 def contaminated(index: BenchmarkIndex, text: str, size: int) -> dict[int, tuple[float, float, float]]:
