@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from apsight.llm.decontamination import find_contamination
 from apsight.llm.language import identify_languages, train_language_model
+from apsight.llm.language_model import score_documents
 from apsight.llm.packing import pack_documents
 from apsight.llm.personal_data import PATTERNS, find_personal_data
 from apsight.llm.simhash import near_duplicate_groups
@@ -101,3 +102,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a training document, with how much of it is there."""
     return find_contamination(_documents(spark, folder), _benchmark(spark, folder))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model of the documents not held out."""
+    out = held_out(10, 0)
+    scored = score_documents(_documents(spark, folder), ~out)
+    return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "spelled_score")
