@@ -16,6 +16,7 @@ from apsight.llm.language import identify_languages, train_language_model
 from apsight.llm.language_model import score_documents
 from apsight.llm.packing import pack_documents
 from apsight.llm.personal_data import PATTERNS, find_personal_data
+from apsight.llm.repeats import remove_repeats
 from apsight.llm.simhash import near_duplicate_groups
 from apsight.llm.token_files import read_token_files, write_token_files
 from apsight.llm.sketches import compare_with_edits
@@ -109,3 +110,11 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     out = held_out(10, 0)
     scored = score_documents(_documents(spark, folder), ~out)
     return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "spelled_score")
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice."""
+    found = remove_repeats(_documents(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["length"])
+    spans = F.size("removed").cast("long")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

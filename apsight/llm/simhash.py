@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apsight.llm.components import connected_components
+from apsight.llm.dealing import meet
 from apsight.llm.text import chunks, saved, whole_text, words
 
 SHINGLE_WORDS = 4
@@ -101,13 +102,7 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     if max_distance >= len(BANDS) - 1:
         raise ValueError(f"distances below {len(BANDS) - 1} are supported")
     keyed = prints.select("node", "fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(_keys(max_distance)).alias("key"))
-    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    # A large key's rows are dealt in parts, and each pair of parts meets in its own task.
-    parts = F.ceil(F.col("n") / GROUP)
-    own = F.pmod(F.xxhash64("node"), parts)
-    pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.least(own, other) * parts + F.greatest(own, other))
-    units = keyed.join(counts, "key").select("node", "fingerprint", "ones", "key", F.explode(pairs).alias("pair"))
-    units = units.select("node", "fingerprint", "ones", F.xxhash64("key", "pair").alias("unit"))
+    units = meet(keyed, "key", "node", GROUP).select("node", "fingerprint", "ones", "unit")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = [np.zeros(0, np.int64)] * 4
