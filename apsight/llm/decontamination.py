@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apsight.llm.benchmark_index import BenchmarkIndex, overlap, terms
-from apsight.llm.text import chunks, whole_text
+from apsight.llm.text import chunks, saved, whole_text
 
 # Share of an item's own BM25 score from which a passage is a candidate. A passage with
 # MIN_OVERLAP of an item's shingles has as large a share of its words.
@@ -97,4 +97,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Keep the documents that hold no benchmark item; columns stay as they are."""
     found = find_contamination(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(saved(found, "contaminated"), "doc_id", "left_anti").select(docs.columns)

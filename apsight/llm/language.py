@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apsight.llm.text import chunks, whole_text
+from apsight.llm.text import chunks, saved, whole_text
 
 # Labelled documents to learn from, per language at most about this many.
 TRAIN_PER_LANGUAGE = 4000
@@ -20,6 +20,7 @@ ORDERS = 3
 SLOTS = ORDERS << SLOT_BITS
 # N-grams weighed at a time.
 BLOCK = 1 << 19
+TEXT_BYTES = 2 << 20
 # Below this score the nearest codeword hardly beats the next one.
 AMBIGUOUS = 0.02
 UNKNOWN = "und"
@@ -116,7 +117,7 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAIN_PER_LANG
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {}
-        for batch in chunks(batches):
+        for batch in chunks(batches, TEXT_BYTES):
             langs, texts = batch["lang"].to_pylist(), batch["text"].to_pylist()
             for lang in set(langs):
                 own = [t for t, x in zip(texts, langs) if x == lang]
@@ -153,7 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in chunks(batches):
+        for batch in chunks(batches, TEXT_BYTES):
             known = np.array(batch["letters"].to_pylist(), bool) & (model is not None)
             names, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
             if known.any():
@@ -167,9 +168,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Drop documents without a language or between two; the columns stay as they are.
+    """Drop texts without a letter, and documents between two languages; columns stay as they are.
 
-    A ``doc_id`` on several rows goes only with texts that are rejected on every row.
+    Rows without a doc_id are dropped for want of letters only.
     """
-    clear = identify_languages(docs, model).filter(f"lang_pred <> '{UNKNOWN}' AND NOT ambiguous").select("doc_id")
-    return docs.join(clear.distinct(), "doc_id", "left_semi").select(docs.columns)
+    lettered = docs.filter(whole_text().rlike(r"\p{L}"))
+    unclear = identify_languages(lettered, model).filter("ambiguous").select("doc_id").distinct()
+    # Few ids, written first so that Spark knows it and need not shuffle the texts.
+    return lettered.join(saved(unclear, "unclear"), "doc_id", "left_anti").select(docs.columns)

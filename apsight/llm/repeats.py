@@ -22,6 +22,8 @@ MAP_BITS = 27
 GROUP = 4096
 # Bytes that one transform covers.
 TRANSFORM_BYTES = 1 << 20
+# Text bytes hashed at a time; each takes about a hundred bytes of memory meanwhile.
+HASHED_BYTES = 1 << 20
 _PLACE_BITS = np.uint64(28)
 _BASE = 0x9E3779B97F4A7C15
 STRETCHES = "row long, start long, windows long, gram long, bytes binary"
@@ -68,7 +70,7 @@ def _repeated_grams(docs: DataFrame, length: int) -> np.ndarray:
     """A bit map of the grams that occur at the head of more than one stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, HASHED_BYTES):
             gram = stretches([t.encode() for t in batch["text"].to_pylist()], length)[3]
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.uint64) >> np.uint64(64 - MAP_BITS)).cast(pa.int64())], ["slot"])
 
@@ -85,7 +87,7 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_grams(docs, length))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, HASHED_BYTES):
             texts = [t.encode() for t in batch["text"].to_pylist()]
             owner, start, count, gram = stretches(texts, length)
             slot = (gram.view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)

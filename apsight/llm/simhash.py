@@ -148,5 +148,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     spare = groups.filter("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(spare, "doc_id", "left_anti").select(docs.columns)
-    return kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.filter("doc_id IS NULL"))
+    kept = docs.join(saved(spare, "spare"), "doc_id", "left_anti").select(docs.columns)
+    repeated = saved(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
+    # Only rows that share an id need to meet.
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.union(kept.join(repeated, "doc_id").select(docs.columns).dropDuplicates(["doc_id"]))

@@ -24,13 +24,13 @@ def words(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into pieces of about ``CHUNK_BYTES``, of one row at least."""
+def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into pieces of about ``size`` bytes, of one row at least."""
     for batch in batches:
         at = 0
         while at < batch.num_rows:
             rest = batch.slice(at)
-            rows = max(1, int(rest.num_rows * CHUNK_BYTES / max(CHUNK_BYTES, rest.nbytes)))
+            rows = max(1, int(rest.num_rows * size / max(size, rest.nbytes)))
             yield rest.slice(0, rows)
             at += rows
 
