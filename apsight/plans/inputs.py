@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apsight.session import work_dir
 from apsight.sources.blocks import census_block_layer, scan_polygons
 from apsight.sources.dumps import Dump, dumps_in
 from apsight.sources.registry import read_registry, vendor_lookup
@@ -25,6 +26,10 @@ class Dataset:
     legacy: tuple[int, ...] = (2017,)
     _layer: DataFrame | None = field(default=None, repr=False)
 
+    def __post_init__(self) -> None:
+        # Jobs cut long lineages with checkpoints.
+        work_dir(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 

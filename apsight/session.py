@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,27 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def work_dir(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which outlives the session.
 
-    Checkpoints, written intermediate tables, streaming checkpoints and saved
-    models live there, so every executor can reach them.  The setting is read
-    from the session; callers that run without a cluster-wide folder (tests)
-    set it when building the session.
+    On a cluster it must be set to a folder that all executors share. A local session
+    without one gets a temporary folder of its own.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder shared by all executors")
+    spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="apsight-"))
+    return spark.conf.get("spark.checkpoint.dir")
+
+
+def work_dir(spark: SparkSession) -> str:
+    """This session's own folder for checkpoints and written intermediate tables."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
-        )
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(spark))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -55,7 +56,7 @@ def bounded_broadcast(
     either bound the frame is returned unchanged, so the join shuffles.
     """
     if row_bytes is None:
-        fits = dim.limit(max_rows + 1).count() <= max_rows
+        fits = dim.count() <= max_rows
     else:
         stats = dim.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
         fits = stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
