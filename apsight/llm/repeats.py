@@ -15,7 +15,8 @@ from apsight.llm.text import chunks, saved, whole_text
 
 MIN_BYTES = 200
 # Strings meet by the least hash of the grams of this many bytes in them.
-GRAM = 32
+# Shorter lines that many documents share then bring none of them together.
+GRAM = 96
 # Which grams occur twice is kept in a bit map of this many bits, whatever the corpus.
 MAP_BITS = 27
 # Stretches with one gram that a task compares at most; more are dealt as pairs of parts.
@@ -100,8 +101,11 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("row", "text").mapInArrow(run, STRETCHES)
 
 
-def _compare(pieces: DataFrame, length: int) -> DataFrame:
+def _compare(found: DataFrame, length: int) -> DataFrame:
     """Runs of windows (``low`` to ``high``) in distinct stretches that another one has too."""
+    # Only the names of stretches are dealt out; their bytes follow once that is known.
+    units = meet(found.select("gram", "content").distinct(), "gram", "content", GROUP).select("content", "unit")
+    pieces = found.select("content", "bytes").join(units, "content").dropDuplicates(["content", "unit"])
 
     def runs(names: list[int], texts: list[bytes]) -> pa.RecordBatch:
         found = []
@@ -125,8 +129,7 @@ def _compare(pieces: DataFrame, length: int) -> DataFrame:
         if names:
             yield runs(names, texts)
 
-    units = meet(pieces, "gram", "content", GROUP).select("content", "bytes", "unit")
-    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, "content long, low long, high long")
+    return pieces.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, "content long, low long, high long")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -146,9 +149,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     found = saved(found, "stretches")
     copies = found.groupBy("content").agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("high"))
     copies = copies.filter("n > 1").select("content", F.lit(0).cast("long").alias("low"), "high")
-    mixed = found.groupBy("gram").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a < b").select("gram")
-    pieces = found.join(mixed, "gram").select("gram", "content", "bytes").dropDuplicates(["content"])
-    runs = saved(copies.union(_compare(saved(pieces, "pieces"), min_bytes)), "runs")
+    runs = saved(copies.union(_compare(found, min_bytes)), "runs")
     places = found.select("row", "start", "content").join(runs, "content")
     spans = places.groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("a"), (F.col("start") + F.col("high") + min_bytes - 1).alias("b")))).alias("spans")

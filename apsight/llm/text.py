@@ -45,5 +45,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared work folder and read it back, which cuts its lineage."""
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
