@@ -129,21 +129,17 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     unknown = float(np.log10(fresh * max(1 - share, 1e-12)))
     own = F.log10((F.col("trained") - d * F.col("tables")) / (CONCENTRATION + total) + fresh * F.exp("spelling"))
     letters = float(np.log10(fresh)) + F.col("spelling") / float(np.log(10))
-    scored = lexicon.select(
-        "word",
-        known.alias("known"),
-        F.log10((F.col("trained") + 0.1) / (total + 0.1 * (distinct + 1))).alias("base"),
-        F.when(known, own).otherwise(unknown).alias("model"),
-        F.when(known, own).otherwise(letters).alias("spelled"),
-    )
+    scored = lexicon.select("word", "trained", F.when(known, own).otherwise(letters).alias("spelled"))
     answers = used.select("chunk", "place", "word").join(scored, "word").groupBy("chunk")
-    answers = answers.agg(F.array_sort(F.collect_list(F.struct("place", "known", "base", "model", "spelled"))).alias("a"))
-    answers = answers.select("chunk", *[F.col(f"a.{c}").alias(c) for c in ("known", "base", "model", "spelled")])
+    answers = answers.agg(F.array_sort(F.collect_list(F.struct("place", "trained", "spelled"))).alias("a"))
+    answers = answers.select("chunk", F.col("a.trained").alias("trained"), F.col("a.spelled").alias("spelled"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             for i in range(batch.num_rows):
-                values = [batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("known", "base", "model", "spelled")]
+                trained, letters = (batch[c][i].values.to_numpy() for c in ("trained", "spelled"))
+                base = np.log10((trained + 0.1) / (total + 0.1 * (distinct + 1)))
+                values = trained > 0, base, np.where(trained > 0, letters, unknown), letters
                 ids, times = (np.frombuffer(batch[c][i].as_py(), "<u4") for c in ("used", "times"))
                 lengths = batch["lengths"][i].values.to_numpy()
                 starts = np.cumsum(lengths) - lengths
