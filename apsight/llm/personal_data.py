@@ -158,7 +158,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     Where spans overlap, the first one counts and the other's rest goes with it. Null
     texts stay null; ``n_chars``, where there is one, follows the new text.
     """
-    found = find_personal_data(docs.withColumn("__null", F.col("text").isNull()))
+    # All columns travel in one, so that none can clash with those made here.
+    found = find_personal_data(docs.select("doc_id", "text", F.struct(*docs.columns).alias("__row")))
 
     def step(state: Column, s: Column) -> Column:
         label = F.when(s["kind"] == "removed", "").when(s["kind"] == "generalised", "[TERM]").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
@@ -167,8 +168,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), fresh.alias("out"))
 
     folded = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    clean = F.when(F.col("__null"), None).when(F.size("spans") > 0, folded).otherwise(F.col("text"))
-    result = found.withColumn("text", clean)
+    changed, row = F.size("spans") > 0, F.col("__row")
+    new = {"text": F.when(changed, folded).otherwise(row["text"])}
     if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return result.select(docs.columns)
+        length = F.length(folded).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(changed, length).otherwise(row["n_chars"])
+    return found.select(*[new.get(c, row[c]).alias(c) for c in docs.columns])
