@@ -10,7 +10,7 @@ from apsight.settings import BoundingBox
 # A coordinate is a plain decimal number: optional sign, digits with an
 # optional fraction, and an optional exponent.  Blank, decimal-comma, NaN and
 # other text do not match.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_decimal_text(text: Column) -> Column:

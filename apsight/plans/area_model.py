@@ -85,7 +85,7 @@ def commune_split(df: DataFrame, seed: int = 0) -> DataFrame:
 
 def training_table(ds: Dataset) -> DataFrame:
     """Feature rows with label and split, checkpointed to the work folder."""
-    georef = georeference(ds).checkpoint(eager=True)
+    georef = georeference(ds).drop("updated", "data").checkpoint(eager=True)
     features = extra_features(georef)
     label = feat.area_label(georef, *LABEL_YEARS).select("block_id", "label")
     table = features.join(label, "block_id", "left").withColumn("label", F.coalesce(F.col("label"), F.lit(0.0)))
@@ -128,7 +128,7 @@ def area_extra_features(spark: SparkSession, folder: str) -> DataFrame:
     """Forty-four block features from the 2017 and 2018 dumps, one wide row per block."""
     ds = Dataset(spark, folder)
     # Materialise the georeferenced rows once: five feature tables read them.
-    return extra_features(georeference(ds, FEATURE_YEARS).checkpoint(eager=True))
+    return extra_features(georeference(ds, FEATURE_YEARS).drop("updated", "data").checkpoint(eager=True))
 
 
 def three_way_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ of the shared work folder and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from apsight.operators.spatial import point_in_polygon_join as pip_join
 from apsight.operators.vendors import normalized_vendor_join as norm_join
 from apsight.operators.vendors import split_mac, vendor_join as exact_join
 from apsight.plans.georeference import GEOREFERENCE_COLUMNS, georeference as georef_rows
+from apsight.operators.preview import preview as top_rows
 from apsight.plans.inputs import Dataset
 from apsight.session import join_dimension, run_folder
 from apsight.settings import CITY_BOX
@@ -74,6 +77,18 @@ def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return dmp.read_observations(spark, f"{target}/table")
 
 
+def snapshot_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump rows rejected for unusable coordinates, with their original texts and the reason."""
+    _, quarantine = dmp.snapshot_ingest(spark, Dataset(spark, folder).dumps())
+    return quarantine.select("snapshot", "id", "lat", "lon", "reason")
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty distinct rows of the pooled dumps, in full."""
+    columns = ["id", "bssid", "lat", "lon", "updated", "data"]
+    return top_rows(scan_snapshots(spark, folder).select(*columns).distinct(), columns)
+
+
 def bbox_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Typed observations inside the city box, edges included."""
     observations, _ = dmp.snapshot_ingest(spark, Dataset(spark, folder).dumps())
@@ -162,6 +177,12 @@ def census_block_layer(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def blocks_without_geometry(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks without a polygon, which no point can match."""
+    _, rejected = blk.census_block_layer(Dataset(spark, folder).blocks())
+    return rejected
+
+
 def vendor_join(spark: SparkSession, folder: str) -> DataFrame:
     """In-box observations with their registered vendor; unknown prefixes dropped."""
     rows = split_mac(_in_box(spark, folder))
@@ -222,7 +243,11 @@ def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     lost = _classified(spark, folder)
     per_snapshot = [
         raw.groupBy("snapshot").agg(F.count(F.lit(1)).alias("n_rows")),
-        raw.distinct().groupBy("snapshot").agg(F.count(F.lit(1)).alias("_n_distinct")),
+        # Repeats are judged on all columns of the dump's own layout.
+        reduce(DataFrame.union, [
+            spark.read.parquet(d.path).distinct().agg(F.lit(d.snapshot).alias("snapshot"), F.count(F.lit(1)).alias("_n_distinct"))
+            for d in ds.dumps()
+        ]),
         quarantine.groupBy("snapshot").agg(F.count(F.lit(1)).alias("n_invalid_coord")),
         valid.groupBy("snapshot").agg(
             F.count_if(~F.coalesce((F.col("lat").between(CITY_BOX.lat_min, CITY_BOX.lat_max))

@@ -4,7 +4,11 @@ WITH raw AS (
     UNION ALL SELECT 2019, id, bssid, lat, lon, updated, data FROM ap_dump_2019
 ),
 n AS (SELECT snapshot, count(*) AS n_rows FROM raw GROUP BY snapshot),
-d AS (SELECT snapshot, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM raw) GROUP BY snapshot),
+d AS (
+    SELECT 2017 AS snapshot, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM ap_dump_2017)
+    UNION ALL SELECT 2018, count(*) FROM (SELECT DISTINCT * FROM ap_dump_2018)
+    UNION ALL SELECT 2019, count(*) FROM (SELECT DISTINCT * FROM ap_dump_2019)
+),
 v AS (
     SELECT snapshot, count(*) AS n_valid,
            count(*) FILTER (WHERE NOT (lat >= -33.65 AND lat <= -33.28 AND lon >= -70.81 AND lon <= -70.50)) AS n_outside_box

@@ -57,7 +57,7 @@ ROW_IDENTITY = ["side", "id", "block_id"]
 
 def georeferenced_pair(ds: Dataset) -> DataFrame:
     """Georeferenced rows of the two compared snapshots, materialised once."""
-    return georeference(ds, (BEFORE, AFTER)).checkpoint(eager=True)
+    return georeference(ds, (BEFORE, AFTER)).drop("updated", "data").checkpoint(eager=True)
 
 
 def flagged_rows(ds: Dataset) -> DataFrame:
@@ -188,14 +188,14 @@ def row_vendor_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per georeferenced row, one over its snapshot's tracked-row total where flagged."""
     shares = [rf.p_col(v) for v in TRACKED_VENDORS]
     # The rows feed both the per-snapshot totals and the shares: materialise them once.
-    out = rf.row_vendor_share(flagged_rows(Dataset(spark, folder)).checkpoint(eager=True))
+    out = rf.row_vendor_share(flagged_rows(Dataset(spark, folder)).drop("updated", "data").checkpoint(eager=True))
     return out.select("snapshot", "id", "block_id", "vendor", *shares)
 
 
 def tag_snapshot_columns(spark: SparkSession, folder: str) -> DataFrame:
     """2019 rows with flags and shares under their year-tagged names."""
     ds = Dataset(spark, folder)
-    placed = georeference(ds, (AFTER,)).checkpoint(eager=True)
+    placed = georeference(ds, (AFTER,)).drop("updated", "data").checkpoint(eager=True)
     rows = rf.row_vendor_share(rf.vendor_flags(placed))
     tagged = rf.tag_snapshot_columns(rows, AFTER)
     cols = [rf.q_col(v, AFTER) for v in TRACKED_VENDORS] + [rf.p_col(v, AFTER) for v in TRACKED_VENDORS]
@@ -224,13 +224,13 @@ def pooled_vendor_features(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_features_2018(spark: SparkSession, folder: str) -> DataFrame:
     """The 2018 per-year feature table: flags, shares, deduplicated, year-tagged."""
     ds = Dataset(spark, folder)
-    return rf.snapshot_features(georeference(ds, (BEFORE,)).checkpoint(eager=True), BEFORE)
+    return rf.snapshot_features(georeference(ds, (BEFORE,)).drop("updated", "data").checkpoint(eager=True), BEFORE)
 
 
 def snapshot_features_2019(spark: SparkSession, folder: str) -> DataFrame:
     """The 2019 per-year feature table: flags, shares, deduplicated, year-tagged."""
     ds = Dataset(spark, folder)
-    return rf.snapshot_features(georeference(ds, (AFTER,)).checkpoint(eager=True), AFTER)
+    return rf.snapshot_features(georeference(ds, (AFTER,)).drop("updated", "data").checkpoint(eager=True), AFTER)
 
 
 def snapshot_except(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,7 @@ def polygon_attributes(blocks: DataFrame) -> DataFrame:
 
 
 def census_block_layer(blocks: DataFrame, crs: str = DEFAULT_CRS) -> tuple[DataFrame, DataFrame]:
-    """Blocks ready for the spatial join, and the ids of blocks without geometry.
+    """Blocks ready for the spatial join, and the blocks without geometry.
 
     Rings are closed (the first point is appended where the last differs), the
     commune name is trimmed, and the bounding box of all ring points is added.
@@ -75,6 +75,9 @@ def census_block_layer(blocks: DataFrame, crs: str = DEFAULT_CRS) -> tuple[DataF
     extent = rings_extent(F.col("rings"))
     layer = layer.select("*", *[e.alias(k) for k, e in extent.items()])
     rejected = blocks.filter(~F.coalesce(has_geometry, F.lit(False))).select(
-        F.col("manzent").alias("block_id")
+        F.col("manzent").alias("block_id"),
+        F.col("comuna").alias("commune_code"),
+        F.col("cod_zon").alias("zone"),
+        F.col("cod_ent").alias("block"),
     )
     return layer, rejected

@@ -27,7 +27,7 @@ def block_vendor_count_stream(
     lookup: DataFrame,
     layer: DataFrame,
     box: BoundingBox = CITY_BOX,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The streaming aggregate of distinct networks per (snapshot, block_id, vendor)."""
     valid, _ = validate_coordinates(read_stream(spark, inputs, files_per_trigger))
@@ -48,7 +48,7 @@ def start_counts(
     output: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ):
     """Start the counting query; each batch writes the full count table to ``output/batch=<id>``."""
     counts = block_vendor_count_stream(spark, inputs, lookup, layer, files_per_trigger=files_per_trigger)
@@ -66,7 +66,9 @@ def start_counts(
 def read_latest_counts(spark: SparkSession, output: str) -> DataFrame:
     """The count table written by the latest completed batch."""
     batches = spark.read.parquet(output).select("batch").distinct().agg(F.max("batch")).first()[0]
-    latest = spark.read.parquet(f"{output}/batch={batches:012d}") if batches is not None else None
+    if batches is None:
+        return spark.createDataFrame([], "snapshot int, block_id long, vendor string, n_networks long")
+    latest = spark.read.parquet(f"{output}/batch={batches:012d}")
     return latest.select(
         F.col("snapshot").cast("int").alias("snapshot"), "block_id", "vendor", F.col("n_networks").cast("long")
     )

@@ -27,12 +27,15 @@ class StreamInput:
     legacy: bool = False
 
 
-def read_stream(spark: SparkSession, inputs: list[StreamInput], files_per_trigger: int = 1) -> DataFrame:
-    """Union of the file streams, aligned to the current layout, with a snapshot column."""
-    parts = []
+def read_stream(spark: SparkSession, inputs: list[StreamInput], files_per_trigger: int | None = None) -> DataFrame:
+    """Union of the file streams, aligned to the current layout, with a snapshot column.
+
+    A batch takes all files that have arrived, or ``files_per_trigger`` of each input.
+    """
+    parts, limit = [], {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
     for inp in inputs:
         schema = LEGACY_LAYOUT if inp.legacy else CURRENT_LAYOUT
-        df = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(inp.path)
+        df = spark.readStream.schema(schema).options(**limit).parquet(inp.path)
         if inp.legacy:
             df = df.withColumnRenamed("data_source", "data")
         parts.append(df.select(F.lit(inp.snapshot).cast("int").alias("snapshot"), *ALIGNED_COLUMNS))
@@ -45,7 +48,7 @@ def start_ingest(
     output: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ):
     """Start the two sink queries (observations and quarantine); returns both handles."""
     valid, quarantine = validate_coordinates(read_stream(spark, inputs, files_per_trigger))
