@@ -71,11 +71,7 @@ def extra_features(georef: DataFrame) -> DataFrame:
 
 def labelled_blocks(georef: DataFrame) -> DataFrame:
     """Blocks seen in the label snapshots with their commune and the change label."""
-    label = feat.area_label(georef, *LABEL_YEARS)
-    communes = georef.filter(F.col("snapshot").isin(*LABEL_YEARS)).groupBy("block_id").agg(
-        F.max("commune_code").alias("commune_code")
-    )
-    return label.join(communes, "block_id")
+    return feat.area_label(georef, *LABEL_YEARS, attributes=("commune_code",))
 
 
 def commune_split(df: DataFrame, seed: int = 0) -> DataFrame:
@@ -103,17 +99,10 @@ def fit_and_score(ds: Dataset, params: model.BoostingParams | None = None) -> Da
     scaled = scaled.withColumn(
         "features", F.array(*[F.coalesce(F.col(c), F.lit(MISSING)) for c in names])
     )
-    train_rows = scaled.filter(F.col("split") == "train")
-    classes = [r[0] for r in train_rows.select("label").distinct().collect()]
-    if len(classes) >= 2:
-        paths = [d.path for d in ds.dumps()] + [ds.path("oui_registry"), ds.path("census_blocks")]
-        fp = model.input_fingerprint(ds.spark, paths)
-        fitted = model.fit_or_load(ds.spark, train_rows, params, "block_model", fp)
-        pred = model.predict(fitted, scaled)
-    else:
-        # A single training class: the model can only predict that class.
-        constant = float(classes[0]) if classes else 0.0
-        pred = scaled.withColumn("prediction", F.lit(constant))
+    paths = [d.path for d in ds.dumps()] + [ds.path("oui_registry"), ds.path("census_blocks")]
+    fp = model.input_fingerprint(ds.spark, paths)
+    fitted = model.fit_or_load(ds.spark, scaled.filter(F.col("split") == "train"), params, "block_model", fp)
+    pred = model.predict(fitted, scaled)
     return pred.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("label") == 1).alias("n_positive"),

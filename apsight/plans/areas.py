@@ -1,6 +1,6 @@
 """Area jobs: each takes a session and a dataset folder and returns a DataFrame.
 
-They georeference the dumps they need and reduce them with the operators of
+Jobs that compare two dumps take them as ``before`` and ``after``.  They georeference the dumps they need and reduce them with the operators of
 :mod:`apsight.operators.areas` and :mod:`apsight.operators.area_features`.
 """
 
@@ -13,7 +13,7 @@ from apsight.operators import area_features as feat
 from apsight.operators import areas as ops
 from apsight.plans.georeference import georeference
 from apsight.plans.inputs import Dataset
-from apsight.settings import AFTER, BEFORE
+from apsight.settings import AFTER, BEFORE, TRACKED_VENDORS
 
 
 def area_vendor_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,23 +35,29 @@ def area_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return ops.area_rollup(georeference(Dataset(spark, folder)))
 
 
-def area_count_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Signed change of each vendor's network count per block, 2018 to 2019."""
+def area_count_change(spark: SparkSession, folder: str, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+    """Signed change of each vendor's network count per block between two dumps."""
     ds = Dataset(spark, folder)
-    return ops.area_count_change(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER)
+    return ops.area_count_change(georeference(ds, (before, after)), before, after)
 
 
-def area_share_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Change of each vendor's share of networks per census zone, 2018 to 2019."""
+def area_share_change(spark: SparkSession, folder: str, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+    """Change of each vendor's share of networks per census zone between two dumps."""
     ds = Dataset(spark, folder)
-    return ops.area_share_change(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER)
+    return ops.area_share_change(georeference(ds, (before, after)), before, after)
 
 
-def commune_vendor_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Per commune and tracked vendor: how counts and shares changed from 2018 to 2019."""
+def commune_vendor_change(
+    spark: SparkSession,
+    folder: str,
+    before: int = BEFORE,
+    after: int = AFTER,
+    vendors: tuple[str, ...] = tuple(v.name for v in TRACKED_VENDORS),
+) -> DataFrame:
+    """Per commune and listed vendor: how counts and shares changed between two dumps."""
     ds = Dataset(spark, folder)
     names = ops.commune_names(ds.layer())
-    return ops.commune_vendor_change(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER, names=names)
+    return ops.commune_vendor_change(georeference(ds, (before, after)), before, after, vendors, names)
 
 
 def top_vendors_per_commune(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +75,10 @@ def area_size_mix_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.area_size_mix_features(georeference(Dataset(spark, folder)))
 
 
-def area_turnover_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Device turnover per block between the 2017 and 2018 dumps."""
+def area_turnover_features(spark: SparkSession, folder: str, before: int = 2017, after: int = 2018) -> DataFrame:
+    """Device turnover per block between two dumps."""
     ds = Dataset(spark, folder)
-    return feat.area_turnover_features(georeference(ds, (2017, 2018)), 2017, 2018)
+    return feat.area_turnover_features(georeference(ds, (before, after)), before, after)
 
 
 def area_position_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,19 +91,19 @@ def area_parent_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.area_parent_features(georeference(Dataset(spark, folder)))
 
 
-def area_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Per block: does Cisco's network count change from 2018 to 2019?"""
+def area_label(spark: SparkSession, folder: str, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+    """Per block: does Cisco's network count change between two dumps?"""
     ds = Dataset(spark, folder)
-    return feat.area_label(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER)
+    return feat.area_label(georeference(ds, (before, after)), before, after)
 
 
-def moved_access_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Devices georeferenced in 2018 and 2019 whose set of containing blocks changed."""
+def moved_access_points(spark: SparkSession, folder: str, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+    """Devices georeferenced in both dumps whose set of containing blocks changed."""
     ds = Dataset(spark, folder)
-    return ops.moved_devices(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER)
+    return ops.moved_devices(georeference(ds, (before, after)), before, after)
 
 
-def area_level_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and share change of each vendor, 2018 to 2019, at city, commune, zone and block level."""
+def area_level_change(spark: SparkSession, folder: str, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+    """Count and share change of each vendor between two dumps, at city, commune, zone and block level."""
     ds = Dataset(spark, folder)
-    return ops.area_level_change(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER)
+    return ops.area_level_change(georeference(ds, (before, after)), before, after)

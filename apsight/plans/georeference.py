@@ -40,6 +40,10 @@ def georeference_rows(
     outside every block drop out; a point in two blocks yields two rows.
     """
     in_city = split_mac(bbox_filter(observations, box))
+    layer = layer.filter(
+        (F.col("max_x") >= box.lon_min) & (F.col("min_x") <= box.lon_max)
+        & (F.col("max_y") >= box.lat_min) & (F.col("min_y") <= box.lat_max)
+    )
     with_vendor = vendor_join(in_city, lookup)
     pointed = with_vendor.withColumn("point", make_point(F.col("lon"), F.col("lat"), crs))
     placed = point_in_polygon_join(pointed, layer, "point", "inner", cell_size)

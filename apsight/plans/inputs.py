@@ -17,13 +17,15 @@ class Dataset:
     """The tables of one dataset folder: yearly dumps, registry lines and blocks.
 
     Tables are ``<folder>/<name>.parquet``: ``ap_dump_<year>``, ``oui_registry``
-    and ``census_blocks``.
+    and ``census_blocks``.  ``dump_names`` is the dumps' file name where it differs,
+    such as ``ap_dump_{snapshot}.csv``.
     """
 
     spark: SparkSession
     folder: str
     snapshots: tuple[int, ...] = (2017, 2018, 2019)
     legacy: tuple[int, ...] = (2017,)
+    dump_names: str = "ap_dump_{snapshot}.parquet"
     _layer: DataFrame | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
@@ -34,7 +36,7 @@ class Dataset:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def dumps(self, snapshots: tuple[int, ...] | None = None) -> list[Dump]:
-        return dumps_in(self.folder, snapshots or self.snapshots, self.legacy)
+        return dumps_in(self.folder, snapshots or self.snapshots, self.legacy, self.dump_names)
 
     def registry_lines(self) -> DataFrame:
         return read_registry(self.spark, self.path("oui_registry"))

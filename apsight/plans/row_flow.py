@@ -322,15 +322,15 @@ def row_label(spark: SparkSession, folder: str) -> DataFrame:
     The label is the scaled Cisco count difference, which is the difference
     of two columns that are also features, so every row carries the leak.
     """
-    table = model_table_full(Dataset(spark, folder))
-    return table.select(
+    table = encoding.minmax_scale(difference_table(Dataset(spark, folder)), [MODEL_LABEL.removesuffix("_Scaled")])
+    return encoding.round_columns(table, [MODEL_LABEL]).select(
         *ROW_IDENTITY, F.col(MODEL_LABEL).cast("double").alias("label"), F.lit(True).alias("leak")
     )
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded 80/20 split of the model table by a hash of each row's identity."""
-    table = model_table_full(Dataset(spark, folder)).select(*ROW_IDENTITY)
+    table = difference_table(Dataset(spark, folder)).select(*ROW_IDENTITY)
     return splits.train_test_split(table, ROW_IDENTITY, 0.2, seed=0)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from apsight.plans.inputs import Dataset
-from apsight.session import run_folder
+from apsight.session import shared_root
 from apsight.streaming.counts import read_latest_counts, start_counts
 from apsight.streaming.dumps import StreamInput, read_ingested, start_ingest
 
@@ -18,19 +20,31 @@ def stream_inputs(ds: Dataset) -> list[StreamInput]:
     ]
 
 
+def _stream_folder(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a job keeps its output and progress for one dataset, also between sessions."""
+    dataset = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/apsight/streams/{name}-{dataset}"
+
+
 def dump_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the dump files into the validated observation table and read it back."""
+    """Stream the dump files into the validated observation table and read it back.
+
+    Another call takes only the files that have arrived since.
+    """
     ds = Dataset(spark, folder)
-    base = run_folder(spark, "stream_ingest")
+    base = _stream_folder(spark, "ingest", folder)
     for q in start_ingest(spark, stream_inputs(ds), f"{base}/out", f"{base}/checkpoint"):
         q.awaitTermination()
     return read_ingested(spark, f"{base}/out")
 
 
 def stream_block_vendor_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the dumps through georeferencing and keep distinct-network counts per block and vendor."""
+    """Stream the dumps through georeferencing and keep distinct-network counts per block and vendor.
+
+    Another call takes only the files that have arrived since.
+    """
     ds = Dataset(spark, folder)
-    base = run_folder(spark, "stream_counts")
+    base = _stream_folder(spark, "counts", folder)
     q = start_counts(spark, stream_inputs(ds), ds.lookup(), ds.layer(), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return read_latest_counts(spark, f"{base}/out")

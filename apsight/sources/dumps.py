@@ -73,8 +73,14 @@ def dumps_in(
 
 
 def read_dump(spark: SparkSession, dump: Dump) -> DataFrame:
-    """Read one dump with its declared layout, values untouched."""
-    return spark.read.schema(dump.schema).parquet(dump.path)
+    """Read one dump with its declared layout, values untouched.
+
+    Paths that end in ``.csv`` or ``.csv.gz`` are read as CSV with a header line.
+    """
+    reader = spark.read.schema(dump.schema)
+    if dump.path.endswith((".csv", ".csv.gz")):
+        return reader.csv(dump.path, header=True, enforceSchema=False, escape='"')
+    return reader.parquet(dump.path)
 
 
 def harmonize_schema(legacy: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 The stream is validated, clipped to the box, joined to the static vendor
 lookup and to the static block layer (grid equi-join plus the exact test),
 then deduplicated on (snapshot, block, vendor, bssid) in the state store, so
-re-delivered rows and repeated sightings never raise a count.  Counts are
-kept per key and the complete table is rewritten for every batch into a
-folder named by the batch id, which makes replays after a restart idempotent.
+re-delivered rows and repeated sightings never raise a count.  Every batch
+writes the counts that it changed into a folder named by the batch id, which
+makes replays after a restart idempotent.  Counts only grow, so the highest
+count of a key is its present one.
 """
 
 from __future__ import annotations
@@ -50,13 +51,13 @@ def start_counts(
     available_now: bool = True,
     files_per_trigger: int | None = None,
 ):
-    """Start the counting query; each batch writes the full count table to ``output/batch=<id>``."""
+    """Start the counting query; each batch writes its changed counts to ``output/batch=<id>``."""
     counts = block_vendor_count_stream(spark, inputs, lookup, layer, files_per_trigger=files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         write_batch
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
@@ -64,11 +65,6 @@ def start_counts(
 
 
 def read_latest_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The count table written by the latest completed batch."""
-    batches = spark.read.parquet(output).select("batch").distinct().agg(F.max("batch")).first()[0]
-    if batches is None:
-        return spark.createDataFrame([], "snapshot int, block_id long, vendor string, n_networks long")
-    latest = spark.read.parquet(f"{output}/batch={batches:012d}")
-    return latest.select(
-        F.col("snapshot").cast("int").alias("snapshot"), "block_id", "vendor", F.col("n_networks").cast("long")
-    )
+    """The present count of every (snapshot, block, vendor)."""
+    written = spark.read.schema("snapshot int, block_id long, vendor string, n_networks long").parquet(output)
+    return written.groupBy("snapshot", "block_id", "vendor").agg(F.max("n_networks").alias("n_networks"))

@@ -219,3 +219,54 @@ def test_block_model_report_laws(spark, small):
     for r in report.values():
         assert 0.0 <= r.accuracy <= 1.0 and 0.5 <= r.majority_rate <= 1.0
         assert 0 <= r.n_positive <= r.n_rows
+
+
+def test_row_model_jobs_agree_with_the_report(spark, small):
+    report = row_flow.train_and_evaluate(spark, small).first()
+    importances = [r.importance for r in row_flow.gbt_train(spark, small).collect()]
+    assert len(importances) == 22 and min(importances) >= 0 and sum(importances) == pytest.approx(1)
+    predicted = row_flow.gbt_predict(spark, small)
+    assert predicted.count() == report.n_test
+    assert predicted.filter("probability < 0 OR probability > 1 OR (probability > 0.5) != (prediction = 1)").count() == 0
+    assert tuple(row_flow.predicted_positives(spark, small).first()) == (report.predicted_positives, report.n_test)
+    assert row_flow.accuracy(spark, small).first().accuracy == pytest.approx(report.accuracy)
+    cells = {(r.label, r.prediction): r.n for r in row_flow.confusion_matrix(spark, small).collect()}
+    assert cells == {(0.0, 0.0): report.tn, (0.0, 1.0): report.fp, (1.0, 0.0): report.fn, (1.0, 1.0): report.tp}
+    scores = {r.split: r for r in row_flow.split_scores(spark, small).collect()}
+    assert (scores["train"].n_rows, scores["test"].n_rows) == (report.n_train, report.n_test)
+
+
+def test_stream_counts_take_only_new_files(spark, small, tmp_path):
+    """A late file of the 2018 dump, here a copy of the 2019 rows, adds its networks to the counts."""
+    import shutil
+
+    from apsight.plans.georeference import georeference
+    from apsight.plans.inputs import Dataset
+
+    folder = tmp_path / "data"
+    shutil.copytree(small, folder)
+    first = streams.stream_block_vendor_counts(spark, str(folder)).filter("snapshot = 2018").agg(F.sum("n_networks")).first()[0]
+    shutil.copy(folder / "ap_dump_2019.parquet", folder / "ap_dump_2018_late.parquet")
+    again = streams.stream_block_vendor_counts(spark, str(folder)).filter("snapshot = 2018")
+    both = georeference(Dataset(spark, small), (2018, 2019)).groupBy("block_id", "vendor").agg(F.count_distinct("bssid").alias("n"))
+    assert sorted(rows_of_spark(again.select("block_id", "vendor", "n_networks"))) == sorted(rows_of_spark(both))
+    assert again.agg(F.sum("n_networks")).first()[0] > first
+
+
+def test_csv_dumps_equal_parquet_dumps(spark, small, tmp_path):
+    from apsight.plans.inputs import Dataset
+    from apsight.sources.dumps import read_dump
+
+    parquet = Dataset(spark, small)
+    text = Dataset(spark, str(tmp_path), dump_names="ap_dump_{snapshot}.csv")
+    for a, b in zip(parquet.dumps(), text.dumps()):
+        read_dump(spark, a).write.csv(b.path, header=True, escape='"')
+        assert sorted(rows_of_spark(read_dump(spark, b)), key=repr) == sorted(rows_of_spark(read_dump(spark, a)), key=repr)
+
+
+def test_change_between_any_two_dumps(spark, small):
+    counts = {(r.snapshot, r.block_id, r.vendor): r.n_networks for r in areas.area_vendor_count(spark, small).collect()}
+    found = areas.area_count_change(spark, small, 2017, 2019).collect()
+    assert found and all(
+        (r.n_before, r.n_after) == (counts.get((2017, r.block_id, r.vendor), 0), counts.get((2019, r.block_id, r.vendor), 0)) for r in found
+    )

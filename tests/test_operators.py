@@ -18,7 +18,7 @@ from apsight.operators.row_features import (
     snapshot_features,
     union_by_name,
 )
-from apsight.operators.spatial import point_in_polygon_join
+from apsight.operators.spatial import CELLS_ACROSS, point_in_polygon_join, polygon_cells, with_level
 from apsight.operators.state import dump_state, merge_state, state_view
 from apsight.sources.blocks import BLOCKS_SCHEMA, census_block_layer
 from apsight.sources.registry import (
@@ -74,6 +74,18 @@ def test_spatial_left_join_keeps_unmatched_once(spark):
     assert got == [(0, 1), (0, 2), (1, None)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_large_polygon_covers_few_cells(spark, how):
+    shapes = [(0, _square(0, 0, 1000, 1000)), *((i, _square(i, i, i + 1, i + 1)) for i in range(1, 20))]
+    layer, _ = census_block_layer(_blocks(spark, shapes))
+    cells = polygon_cells(with_level(layer, 0.5), 0.5).groupBy("block_id").count()
+    assert max(r["count"] for r in cells.collect()) <= (CELLS_ACROSS + 1) ** 2
+    points = _points(spark, [(5.5, 5.5), (500.0, 3.0), (-1.0, 5.0), (None, 1.0)])
+    out = point_in_polygon_join(points, layer, how=how, attributes=("block_id",))
+    lost = [(2, None), (3, None)] if how == "left" else []
+    assert sorted(((r.id, r.block_id) for r in out.collect()), key=str) == [(0, 0), (0, 5), (1, 0), *lost]
+
+
 def test_spatial_join_refuses_other_crs(spark):
     layer, _ = census_block_layer(_blocks(spark, [(1, _square(0, 0, 2, 2))]), crs="EPSG:4326")
     with pytest.raises(ValueError):
@@ -269,3 +281,23 @@ def test_registry_text_lines_numbered_in_file_order(spark, tmp_path):
     assert got == list(enumerate(lines, start=1))
     last = {r.oui: r.vendor for r in vendor_lookup(df).collect()}
     assert last["000000"] == "Vendor 2800"
+
+
+def test_one_label_gives_a_constant_model(spark):
+    from apsight.operators import model
+
+    rows = spark.createDataFrame([([0.1, 0.2], 0.5, "train"), ([0.3, 0.4], 0.5, "test")], "features array<double>, label double, split string")
+    fitted = model.fit_or_load(spark, rows, model.BoostingParams(), "constant", "made-up")
+    found = model.predict(fitted, rows)
+    assert {(r.prediction, r.probability) for r in found.collect()} == {(0.5, 0.5)}
+    assert {(r.label, r.prediction): r.n for r in model.confusion_matrix(found).collect()}[(0.0, 0.0)] == 2
+    assert [r.importance for r in model.feature_importances(spark, fitted, ["a", "b"]).collect()] == [0.0, 0.0]
+
+
+def test_trees_are_fitted_on_a_bounded_sample(spark):
+    from apsight.operators import model
+
+    rows = spark.range(2000).selectExpr("array(id / 2000D, 1D) AS features", "CAST(id >= 1000 AS double) AS label")
+    params = model.BoostingParams(max_rows=500, max_iter=2)
+    found = model.predict(model.fit_or_load(spark, rows, params, "sampled", "made-up"), rows)
+    assert model.accuracy(found).first().accuracy > 0.98
