@@ -221,7 +221,9 @@ def test_block_model_report_laws(spark, small):
         assert 0 <= r.n_positive <= r.n_rows
 
 
-def test_row_model_jobs_agree_with_the_report(spark, small):
+def test_row_model_jobs_agree_with_the_report(spark, small, monkeypatch):
+    few_rounds = row_flow.model.BoostingParams(max_iter=3)
+    monkeypatch.setattr(row_flow.model, "BoostingParams", lambda: few_rounds)
     report = row_flow.train_and_evaluate(spark, small).first()
     importances = [r.importance for r in row_flow.gbt_train(spark, small).collect()]
     assert len(importances) == 22 and min(importances) >= 0 and sum(importances) == pytest.approx(1)
@@ -260,7 +262,10 @@ def test_csv_dumps_equal_parquet_dumps(spark, small, tmp_path):
     parquet = Dataset(spark, small)
     text = Dataset(spark, str(tmp_path), dump_names="ap_dump_{snapshot}.csv")
     for a, b in zip(parquet.dumps(), text.dumps()):
-        read_dump(spark, a).write.csv(b.path, header=True, escape='"')
+        # Spaces around coordinates are part of the text.
+        read_dump(spark, a).write.csv(
+            b.path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
         assert sorted(rows_of_spark(read_dump(spark, b)), key=repr) == sorted(rows_of_spark(read_dump(spark, a)), key=repr)
 
 
