@@ -242,6 +242,18 @@ def test_language_model(docs, none, rows):
     assert score_documents(none, out).count() == 0
 
 
+def test_language_model_knows_word_order(spark):
+    # Made-up sentences: every document repeats the same phrases, and some are scrambled.
+    phrases = ["the green house stands near water", "old bridge with seven windows", "and nobody knows who built it"]
+    texts = [" ".join(draw.choice(phrases) for _ in range(8)) for _ in range(60)]
+    mixed = [" ".join(draw.sample(t.split(), len(t.split()))) for t in texts[40:]]
+    table = spark.createDataFrame([*enumerate(texts), *enumerate(mixed, 100)], "doc_id long, text string")
+    found = {r.doc_id: r for r in score_documents(table, F.col("doc_id") < 40).collect()}
+    for i in range(40, 60):
+        assert found[i].base_score == pytest.approx(found[i + 60].base_score)
+        assert found[i].score > found[i + 60].score + 20
+
+
 def test_gradients_match_differences():
     network, random_ = AttentiveGRU(3), np.random.default_rng(0)
     network.params = {k: v.astype(np.float64) for k, v in network.params.items()}
