@@ -117,3 +117,37 @@ def overlap(part: list[str], passage: list[str], size: int) -> float:
     grams = lambda words: {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
     own = grams(part)
     return len(own & grams(passage)) / len(own)
+
+
+def in_order(part: list[str], passage: list[str]) -> float:
+    """Share of the part's words that the passage has in the same order, others between them or not."""
+    places: dict[str, int] = {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    # Longest common subsequence, one bit per word of the part: zeros count its length.
+    every = (1 << len(part)) - 1
+    state = every
+    for word in passage:
+        met = state & places.get(word, 0)
+        state = (state + met | state - met) & every
+    return 1 - state.bit_count() / len(part) if part else 1.0
+
+
+def held(question: list[str], answer: list[str], passage: list[str], size: int, least: float) -> tuple[float, float] | None:
+    """How much of an item's question and answer a passage has, or None if it does not hold the item.
+
+    It does if it has the share ``least`` of the word n-grams of both parts, or of the whole
+    item with as large a share of each part's words in order. One word may differ in any part,
+    since in a short one it can stand for every n-gram.
+    """
+    parts = question, answer
+    grams = [overlap(p, passage, size) for p in parts]
+    shares = [in_order(p, passage) for p in parts]
+    result = max(grams[0], shares[0]), max(grams[1], shares[1])
+    if min(grams) >= least:
+        return result
+    # Question and answer can stand apart, so n-grams across their border need not be there.
+    number = [max(1, len(p) - size + 1) if p else 0 for p in parts]
+    pooled = sum(n * g for n, g in zip(number, grams)) / max(1, sum(number))
+    near = all(round((1 - share) * len(p)) <= max(1, (1 - least) * len(p)) for share, p in zip(shares, parts))
+    return result if near and max(pooled, overlap(question + answer, passage, size)) >= least else None

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apsight.llm.benchmark_index import BenchmarkIndex, overlap, terms
+from apsight.llm.benchmark_index import BenchmarkIndex, held, terms
 from apsight.llm.text import chunks, saved, whole_text
 
 # Share of an item's own BM25 score from which a passage is a candidate. A passage with
@@ -39,9 +39,9 @@ def contaminated(index: BenchmarkIndex, text: str, size: int) -> dict[int, tuple
     found: dict[int, tuple[float, float, float]] = {}
     for query, passage in _passages(terms(text), index, size):
         for item, score in index.search(query, THRESHOLD):
-            question, answer = (overlap(p, passage, SHINGLE_WORDS) for p in index.parts[item])
-            if question >= MIN_OVERLAP and answer >= MIN_OVERLAP:
-                found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
+            shares = held(*index.parts[item], passage, SHINGLE_WORDS, MIN_OVERLAP)
+            if shares:
+                found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *shares))
     return found
 
 
@@ -50,8 +50,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Every overlapping passage of every document is a BM25 query against an index of the
     benchmark's items (``item_id``, ``text``). Candidates count if the passage has 80 % of
-    the five-word shingles of both the item's question and its answer. Passages are long
-    enough to hold each item whole. The index is sent to all workers, so it is built for
+    the five-word shingles of the item, and of its question and its answer 80 % of the words
+    in order or all but one. Passages are long enough to hold each item whole. The index is sent to all workers, so it is built for
     ``INDEX_CHARS`` of benchmark text at a time.
 
     Null and wordless texts match nothing, and neither do items without words; of repeated

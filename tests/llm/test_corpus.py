@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from apsight.llm.benchmark_index import BenchmarkIndex
 from apsight.llm.components import connected_components
-from apsight.llm.decontamination import drop_contaminated, find_contamination
+from apsight.llm.decontamination import contaminated, drop_contaminated, find_contamination
 from apsight.llm.gru import AttentiveGRU
 from apsight.llm.language import codewords, identify_languages, keep_identified, train_language_model
 from apsight.llm.language_model import score_documents
@@ -218,6 +218,20 @@ def test_decontamination(spark, docs, none):
     assert find_contamination(none, items).count() == find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_one_changed_word_does_not_hide_an_item():
+    # Made-up items: a long question with a short answer, copied with one word replaced.
+    items = [(i, f"{' '.join(f'w{draw.randint(0, 400)}' for _ in range(40))}. {' '.join(f'w{draw.randint(0, 400)}' for _ in range(n))}.") for i, n in enumerate((1, 3, 6, 8, 12))]
+    index = BenchmarkIndex(items)
+    for item, text in items:
+        copy = text.split()
+        for at in range(len(copy)):
+            edited = " ".join([*copy[:at], "other", *copy[at + 1 :]])
+            assert item in {index.ids[i] for i in contaminated(index, f"so it says {edited} and more", 128)}
+        question, answer = text.split(". ")
+        assert contaminated(index, f"{question}. The answer to this is as follows: {answer}", 128)
+    assert not contaminated(index, items[4][1].split(". ")[0], 128)
+
+
 def test_wand_finds_what_scoring_all_items_finds():
     index = BenchmarkIndex([(i, prose(("en", "fr")[i % 2], draw.randint(1, 40))) for i in range(50)])
     for _ in range(100):
