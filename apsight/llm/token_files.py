@@ -21,14 +21,14 @@ END_ID = 0
 BLOCK_IDS = 1 << 19
 TOKENISED = "doc_id long, n_tokens long, packed binary"
 BLOCKS = (
-    "part int, block int, start_in_part long, n_tokens long, doc_ids binary, lengths binary, "
+    "part int, block int, start_in_part long, n_tokens long, doc_ids array<long>, lengths binary, "
     "words binary, states binary, positions binary, crc32 long"
 )
 DOCUMENTS = "doc_id long, part int, start_in_part long, n_tokens long, ids binary"
 
 
 def _record(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
     fields = [f.split() for f in schema.split(", ")]
     arrays = [pa.array(column, kinds[kind]) for column, (_, kind) in zip(zip(*rows), fields)]
     return pa.RecordBatch.from_arrays(arrays, [name for name, _ in fields])
@@ -82,8 +82,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     counted over the whole corpus. ``folder/tokens`` holds the tokenised texts between the
     two passes. Spark commits all three, so a lost executor costs only its own tasks.
 
-    Null and empty texts hold the end id alone; documents with equal ids stay next to each
-    other in no fixed order; an empty table gives an empty folder that reads as no rows.
+    Null and empty texts hold the end id alone; documents without an id come first, and
+    documents with equal ids stay next to each other, both in no fixed order; an empty table
+    gives an empty folder that reads as no rows.
     """
     spark = docs.sparkSession
     _tokenise(docs, tokenizer, end_id).write.mode("overwrite").option("compression", "none").parquet(f"{folder}/tokens")
@@ -102,7 +103,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             ids = np.concatenate(waiting).astype(np.uint32)
             lengths = np.array([len(x) for x in waiting], "<u4").tobytes()
             check = zlib.crc32(ids.astype("<u4").tobytes())
-            row = (part, block, start, len(ids), np.array(doc_ids, "<i8").tobytes(), lengths, *encode_block(ids, table), check)
+            row = (part, block, start, len(ids), doc_ids, lengths, *encode_block(ids, table), check)
             return _record([row], BLOCKS)
 
         for batch in chunks(batches):
@@ -117,7 +118,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         if waiting:
             yield close()
 
-    ordered = tokenised.select("doc_id", "packed").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = tokenised.select("doc_id", "packed").repartitionByRange(F.asc_nulls_first("doc_id")).sortWithinPartitions(F.asc_nulls_first("doc_id"))
     ordered.mapInArrow(run, BLOCKS).write.mode("overwrite").option("compression", "none").parquet(f"{folder}/blocks")
     shared.unpersist()
 
@@ -146,7 +147,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield _record(
                     [
                         (d, row["part"], row["start_in_part"] + a, b - a, ids[a:b].tobytes())
-                        for d, a, b in zip(np.frombuffer(row["doc_ids"], "<i8").tolist(), starts.tolist(), ends.tolist())
+                        for d, a, b in zip(row["doc_ids"], starts.tolist(), ends.tolist())
                     ],
                     DOCUMENTS,
                 )

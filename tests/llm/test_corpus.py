@@ -100,6 +100,23 @@ def test_token_files_round_trip_in_order(spark, docs, tokenizer, plain_ids):
         start += len(ids)
 
 
+def test_token_files_keep_null_and_repeated_ids(spark, docs, none, rows, tokenizer):
+    from tokenizers import Tokenizer
+
+    encode = Tokenizer.from_file(tokenizer).encode
+    folder = run_folder(spark, "test-tokens")
+    write_token_files(docs.unionByName(docs.filter("doc_id IS NULL")), tokenizer, folder, block_ids=500)
+    found = sorted(read_token_files(spark, folder).collect(), key=lambda r: r.start)
+    everything = [*rows, rows[-1]]
+    expected = [(str(r[0]), encode(r[1] or "", add_special_tokens=False).ids + [0]) for r in everything]
+    assert sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist()) for r in found) == sorted(expected)
+    assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1]]
+    assert [r.doc_id for r in found] == [None, None, *sorted(r[0] for r in rows if r[0] is not None)]
+    empty = run_folder(spark, "test-tokens")
+    write_token_files(none, tokenizer, empty)
+    assert read_token_files(spark, empty).count() == 0
+
+
 def test_blocks_decode_from_any_checkpoint():
     ids = np.random.default_rng(1).geometric(0.01, 3 * STEPS * LANES + 77).astype(np.uint32)
     table = FrequencyTable.from_counts(*np.unique(ids, return_counts=True))
