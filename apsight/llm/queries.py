@@ -6,11 +6,14 @@ returns one row per document or piece, with checksums in place of long payloads.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apsight.llm.byte_pairs import decode_documents, encode_documents
+from apsight.llm.collocations import collocations
 from apsight.llm.decontamination import find_contamination
 from apsight.llm.language import identify_languages, train_language_model
 from apsight.llm.language_model import score_documents
@@ -22,6 +25,7 @@ from apsight.llm.token_files import read_token_files, write_token_files
 from apsight.llm.sketches import compare_with_edits
 from apsight.llm.text import held_out
 from apsight.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
+from apsight.llm.vector_codes import encode_vectors, with_label_error
 from apsight.session import run_folder
 
 
@@ -118,3 +122,24 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["length"])
     spans = F.size("removed").cast("long")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def telling_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most."""
+    return collocations(_documents(spark, folder))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector's four-byte code, with its error and that of all vectors of its label."""
+    codes, books = encode_vectors(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.hex("code")).alias("code")
+    return with_label_error(codes).select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids by the ranks in the folder that TOKENIZER_DIR names, and the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = decode_documents(encode_documents(_documents(spark, folder), ranks), ranks)
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return found.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apsight.session import run_folder
@@ -41,9 +41,23 @@ def held_out(parts: int, remainder: int) -> Column:
     return F.coalesce(share, F.lit(False))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the shared work folder and read it back, which cuts its lineage."""
+def written(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write a table once to the shared work folder and read it back, which cuts its lineage.
+
+    Returns the table and its folder.
+    """
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """A table written once to the shared work folder and read back."""
+    return written(df, name)[0]
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`written` returned, once nothing reads it any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
