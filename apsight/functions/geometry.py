@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 from apsight.settings import DEFAULT_CRS
 
+# Metres; the sphere that great-circle distances are measured on.
+EARTH_RADIUS = 6_371_000.0
+# Metres per degree around the city, for flat distances.
+METRES_PER_LAT = 111_195.0
+METRES_PER_LON = 92_760.0
+
 
 def make_point(x: Column, y: Column, crs: str = DEFAULT_CRS) -> Column:
     """A ``struct<x, y>`` point labelled with its coordinate system (no reprojection)."""
@@ -109,3 +115,20 @@ def inside_by_edges(edges: Column, px: Column, py: Column) -> Column:
     start = F.struct(F.lit(0).alias("n"), F.lit(False).alias("edge"))
     state = F.aggregate(edges, start, step)
     return (~state["edge"]) & (state["n"] % 2 == 1)
+
+
+def great_circle(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Metres between two places on a sphere, by the haversine formula."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), F.lit(2.0))
+    h = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b)
+    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def edge_distance(edge: Column, x: Column, y: Column) -> Column:
+    """Flat distance in metres from (x, y) to the nearest point of an edge, its ends included."""
+    dx, dy = (edge["bx"] - edge["ax"]) * METRES_PER_LON, (edge["by"] - edge["ay"]) * METRES_PER_LAT
+    px, py = (x - edge["ax"]) * METRES_PER_LON, (y - edge["ay"]) * METRES_PER_LAT
+    length = dx * dx + dy * dy
+    # How far along the edge the nearest point lies, from 0 to 1.
+    along = F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (px * dx + py * dy) / length))).otherwise(0.0)
+    return F.hypot(px - along * dx, py - along * dy)

@@ -27,4 +27,4 @@ def normalize_mac(bssid: Column) -> Column:
 
 def is_full_mac(normalized: Column) -> Column:
     """True when the normalised text is exactly 12 hexadecimal digits."""
-    return F.coalesce(normalized.rlike(r"^[0-9A-F]{12}$"), F.lit(False))
+    return F.coalesce(normalized.rlike(r"^[0-9A-F]{12}\z"), F.lit(False))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from apsight.functions.geometry import great_circle
 from apsight.settings import AFTER, BEFORE, TRACKED_VENDORS
 
 # Area hierarchy from coarse to fine: each level adds its key to the parent's.
@@ -53,12 +54,15 @@ def area_vendor_share(georef: DataFrame) -> DataFrame:
 def area_rollup(georef: DataFrame) -> DataFrame:
     """Counts and shares at city, commune, zone and block level in one grouping-sets pass.
 
+    Rows are reduced to distinct networks per block before each is copied for every level.
+
     Every grouping set carries snapshot and vendor; a device in several blocks
     counts once at each coarser level.
     """
     keys = ["commune_code", "zone", "block_id"]
     sets = [[F.col("snapshot"), F.col("vendor"), *[F.col(k) for k in lk]] for _, lk in LEVELS]
-    grouped = georef.groupingSets(sets, "snapshot", "vendor", *keys).agg(
+    networks = georef.select("snapshot", "vendor", *keys, "bssid").distinct()
+    grouped = networks.groupingSets(sets, "snapshot", "vendor", *keys).agg(
         F.count_distinct("bssid").alias("n_networks"),
         F.grouping("commune_code").alias("_g_commune"),
         F.grouping("zone").alias("_g_zone"),
@@ -247,17 +251,14 @@ def moved_devices(georef: DataFrame, before: int = BEFORE, after: int = AFTER) -
     )
 
 
-def area_level_change(georef: DataFrame, before: int = BEFORE, after: int = AFTER) -> DataFrame:
-    """Count and share change of each vendor between two snapshots at every area level.
+def level_changes(rollup: DataFrame, before: int, after: int) -> DataFrame:
+    """Count and share change of each vendor between two snapshots of an area roll-up.
 
-    One grouping-sets pass gives distinct counts per (level, area, snapshot,
-    vendor); they are pivoted by snapshot and area totals are window sums over
-    the pivoted (area, vendor) rows.  Shares are null where the area has no
-    network in that snapshot, and 0 where only the vendor is absent.
+    Area totals are window sums over the (area, vendor) rows.  Shares are null where the area
+    has no network in that snapshot, and 0 where only the vendor is absent.
     """
-    rollup = area_rollup(georef.filter(F.col("snapshot").isin(before, after)))
     area = ["level", "commune_code", "zone", "block_id"]
-    pivoted = _pivot_snapshots(rollup, [*area, "vendor"], before, after)
+    pivoted = _pivot_snapshots(rollup.filter(F.col("snapshot").isin(before, after)), [*area, "vendor"], before, after)
     w = Window.partitionBy(*area)
     out = pivoted.withColumn("total_before", F.sum("n_before").over(w)).withColumn(
         "total_after", F.sum("n_after").over(w)
@@ -272,3 +273,36 @@ def area_level_change(georef: DataFrame, before: int = BEFORE, after: int = AFTE
         (F.col("n_after") - F.col("n_before")).cast("long").alias("count_change"),
         (share_after - share_before).alias("share_change"),
     )
+
+
+def area_level_change(georef: DataFrame, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+    """Count and share change of each vendor between two snapshots at every area level."""
+    return level_changes(area_rollup(georef.filter(F.col("snapshot").isin(before, after))), before, after)
+
+
+def vendor_changes(georef: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """The changes of :func:`level_changes` for several pairs of snapshots, from one roll-up.
+
+    The roll-up is kept by a checkpoint, since every pair reads it.
+    """
+    rollup = area_rollup(georef).checkpoint(eager=True)
+    found = None
+    for before, after in pairs:
+        change = level_changes(rollup, before, after).select(F.lit(before).alias("before"), F.lit(after).alias("after"), "*")
+        found = change if found is None else found.unionByName(change)
+    return found
+
+
+def mobile_networks(observations: DataFrame, span: float = 1000.0) -> DataFrame:
+    """Networks whose positions in one snapshot span more than ``span`` metres.
+
+    ``span_m`` is the great-circle distance between the corners of the network's extent.  Rows
+    are first reduced to distinct positions, so repeated sightings cost little.
+    """
+    spots = observations.filter("bssid is not null").groupBy("snapshot", "bssid", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    extent = spots.groupBy("snapshot", "bssid").agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_positions"),
+        great_circle(F.min("lat"), F.min("lon"), F.max("lat"), F.max("lon")).alias("span_m"),
+    )
+    return extent.filter(F.col("span_m") > span)

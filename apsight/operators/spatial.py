@@ -102,11 +102,12 @@ def point_in_polygon_join(
     ``points`` carries a ``struct<x, y>`` column ``point_col``; ``layer`` comes
     from :func:`apsight.sources.blocks.census_block_layer`.  With
     ``how='inner'`` unmatched points drop out; with ``how='left'`` they are
-    kept once with null attributes.  Points on an edge or vertex match nothing,
+    kept once with null attributes; with ``how='left_anti'`` only those are
+    returned, without attributes.  Points on an edge or vertex match nothing,
     and a point inside two overlapping polygons yields two rows.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError("how must be 'inner', 'left' or 'left_anti'")
     _check_crs(points, point_col, layer)
     cell = cell_size if cell_size else choose_cell_size(layer)
     poly_cols = [c for c in attributes if c in layer.columns]
@@ -165,4 +166,6 @@ def point_in_polygon_join(
     rest = points
     for level in levels:
         rest = match(rest, [level], "left_anti")
+    if how == "left_anti":
+        return rest
     return match(points, levels, "inner").unionByName(rest, allowMissingColumns=True)

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from apsight.operators import area_features as feat
 from apsight.operators import areas as ops
+from apsight.operators import overlap, regions, shares
+from apsight.operators.neighbors import nearest_areas
 from apsight.plans.georeference import georeference
 from apsight.plans.inputs import Dataset
-from apsight.settings import AFTER, BEFORE, TRACKED_VENDORS
+from apsight.session import run_folder
+from apsight.settings import AFTER, BEFORE, CITY_BOX, TRACKED_VENDORS
+from apsight.sources.dumps import bbox_filter, snapshot_ingest
+
+DUMP_PAIRS = ((2017, 2018), (2018, 2019), (2017, 2019))
+TRACKED = [v.name for v in TRACKED_VENDORS]
 
 
 def area_vendor_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +114,50 @@ def area_level_change(spark: SparkSession, folder: str, before: int = BEFORE, af
     """Count and share change of each vendor between two dumps, at city, commune, zone and block level."""
     ds = Dataset(spark, folder)
     return ops.area_level_change(georeference(ds, (before, after)), before, after)
+
+
+def vendor_change_between_dumps(
+    spark: SparkSession, folder: str, pairs: tuple[tuple[int, int], ...] = DUMP_PAIRS
+) -> DataFrame:
+    """Every vendor's count and share change between pairs of dumps, at every area level in one table."""
+    snapshots = tuple(sorted({s for pair in pairs for s in pair}))
+    return ops.vendor_changes(georeference(Dataset(spark, folder), snapshots), list(pairs))
+
+
+def area_neighbor_features(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Networks and Cisco share in the ``k`` blocks nearest to each block, per snapshot."""
+    ds = Dataset(spark, folder)
+    return feat.area_neighbor_features(georeference(ds), nearest_areas(ds.layer(), k))
+
+
+def mobile_access_points(spark: SparkSession, folder: str, span: float = 1000.0) -> DataFrame:
+    """Networks that move more than ``span`` metres within a dump, such as routers on buses."""
+    observations, _ = snapshot_ingest(spark, Dataset(spark, folder).dumps())
+    return ops.mobile_networks(bbox_filter(observations, CITY_BOX), span)
+
+
+def network_overlap_estimates(
+    spark: SparkSession, folder: str, pairs: tuple[tuple[int, int], ...] = DUMP_PAIRS
+) -> DataFrame:
+    """Estimated networks kept, new and gone between dumps per area, from stored summaries of the blocks."""
+    path = run_folder(spark, "network-summaries")
+    overlap.network_summaries(georeference(Dataset(spark, folder))).write.parquet(path)
+    return overlap.overlap_estimates(spark.read.parquet(path), list(pairs))
+
+
+def significant_vendor_changes(spark: SparkSession, folder: str, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+    """Changes of vendors' shares per census zone, tested against chance."""
+    return shares.significant_changes(georeference(Dataset(spark, folder), (before, after)), before, after)
+
+
+def smoothed_vendor_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracked vendors' shares per block and dump, drawn towards those of the surrounding areas."""
+    return shares.smoothed_shares(georeference(Dataset(spark, folder)), TRACKED)
+
+
+def vendor_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected regions of blocks where a tracked vendor is unusually strong, per dump."""
+    ds = Dataset(spark, folder)
+    # Read for the shares and again for the regions' networks.
+    georef = georeference(ds).select("snapshot", "vendor", "commune_code", "zone", "block_id", "bssid").distinct()
+    return regions.vendor_regions(georef.checkpoint(eager=True), ds.layer(), TRACKED)

@@ -12,8 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apsight.functions.coords import in_box, is_decimal_text, parse_decimal
 from apsight.functions.geometry import make_point as point_of
 from apsight.functions.geometry import point_wkt as wkt_of
+from apsight.operators.neighbors import nearest_edge_join
 from apsight.operators.spatial import point_in_polygon_join as pip_join
 from apsight.operators.vendors import normalized_vendor_join as norm_join
 from apsight.operators.vendors import split_mac, vendor_join as exact_join
@@ -21,8 +23,9 @@ from apsight.plans.georeference import GEOREFERENCE_COLUMNS, georeference as geo
 from apsight.operators.preview import preview as top_rows
 from apsight.plans.inputs import Dataset
 from apsight.session import join_dimension, run_folder
-from apsight.settings import CITY_BOX
+from apsight.settings import CENTRE_BOX, CITY_BOX, BoundingBox
 from apsight.sources import blocks as blk
+from apsight.sources import by_place
 from apsight.sources import dumps as dmp
 from apsight.sources import registry as reg
 
@@ -77,6 +80,14 @@ def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return dmp.read_observations(spark, f"{target}/table")
 
 
+def stored_box_query(spark: SparkSession, folder: str, box: BoundingBox = CENTRE_BOX) -> DataFrame:
+    """Valid observations in a small part of the city, read from a table stored by place."""
+    path = run_folder(spark, "observations-by-place")
+    observations, _ = dmp.snapshot_ingest(spark, Dataset(spark, folder).dumps())
+    by_place.store_by_place(observations, path)
+    return by_place.read_box(spark.read.schema(observations.schema).parquet(path), box)
+
+
 def snapshot_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Dump rows rejected for unusable coordinates, with their original texts and the reason."""
     _, quarantine = dmp.snapshot_ingest(spark, Dataset(spark, folder).dumps())
@@ -209,60 +220,64 @@ def georeference(spark: SparkSession, folder: str) -> DataFrame:
     return georef_rows(Dataset(spark, folder)).select(*GEOREFERENCE_COLUMNS)
 
 
-def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    """In-box rows tagged with why they fail to georeference (null when they match).
+def _lost(spark: SparkSession, folder: str) -> DataFrame:
+    """In-box rows that don't georeference, with their vendor if known and the reason.
 
-    Unknown prefixes are found with a left join to the lookup; the remaining
-    rows take a left spatial join, where a row with no containing block comes
-    back once with a null block.  No row identity is needed.
+    Rows of unknown vendors have no point and so match no block; one anti-join leaves them and
+    the points outside every block.
     """
     ds = Dataset(spark, folder)
-    rows = split_mac(_in_box(spark, folder))
-    known = join_dimension(rows, ds.lookup().select("oui", F.lit(True).alias("_known")), "oui", "left")
-    unknown = known.filter(F.col("_known").isNull()).withColumn("reason", F.lit("unknown_vendor"))
-    placed = pip_join(
-        known.filter(F.col("_known")).withColumn("point", point_of(F.col("lon"), F.col("lat"))),
-        ds.layer(), "point", "left", attributes=("block_id",),
-    )
-    outside = placed.filter(F.col("block_id").isNull()).withColumn("reason", F.lit("outside_blocks"))
-    cols = ["snapshot", "id", "bssid", "lat", "lon", "reason"]
-    return unknown.select(*cols).unionByName(outside.select(*cols))
+    rows = join_dimension(split_mac(_in_box(spark, folder)), ds.lookup().select("oui", "vendor"), "oui", "left")
+    point = F.when(F.col("vendor").isNotNull(), point_of(F.col("lon"), F.col("lat")))
+    lost = pip_join(rows.withColumn("point", point), ds.layer(), "point", "left_anti")
+    reason = F.when(F.col("vendor").isNull(), "unknown_vendor").otherwise("outside_blocks")
+    return lost.select("snapshot", "id", "bssid", "lat", "lon", "vendor", reason.alias("reason"))
 
 
 def unmatched_observations(spark: SparkSession, folder: str) -> DataFrame:
     """In-box observations lost by the joins, with the reason."""
-    return _classified(spark, folder)
+    return _lost(spark, folder).drop("vendor")
+
+
+def nearest_block_join(spark: SparkSession, folder: str, reach: float = 50.0) -> DataFrame:
+    """Observations outside every block, with the block whose edge is nearest, up to ``reach`` metres away."""
+    outside = _lost(spark, folder).filter(F.col("reason") == "outside_blocks")
+    found = nearest_edge_join(outside, Dataset(spark, folder).layer(), reach)
+    return found.select("snapshot", "id", "bssid", "lat", "lon", "vendor", "block_id", "distance_m")
+
+
+def _raw_counts(spark: SparkSession, dump: dmp.Dump) -> DataFrame:
+    """One row for a dump: its rows, distinct rows, and those that fail each check of their coordinates.
+
+    Repeats are judged on all columns of the dump's own layout.
+    """
+    raw = dmp.read_dump(spark, dump)
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    usable = is_decimal_text(F.col("lat")) & is_decimal_text(F.col("lon"))
+    inside = in_box(parse_decimal(F.col("lat")), parse_decimal(F.col("lon")), CITY_BOX)
+    count = lambda these: F.sum(F.when(these, F.col("n")))
+    return distinct.agg(
+        F.lit(dump.snapshot).alias("snapshot"),
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("_n_distinct"),
+        count(~usable).alias("n_invalid_coord"),
+        count(usable & ~inside).alias("n_outside_box"),
+        count(inside).alias("_n_in_box"),
+    ).filter("n_rows > 0")
 
 
 def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per dump: raw rows, repeats, and how many rows stop at each stage."""
-    ds = Dataset(spark, folder)
-    raw = dmp.scan_snapshots(spark, ds.dumps())
-    valid, quarantine = dmp.validate_coordinates(raw)
-    in_box = dmp.bbox_filter(valid, CITY_BOX)
-    lost = _classified(spark, folder)
-    per_snapshot = [
-        raw.groupBy("snapshot").agg(F.count(F.lit(1)).alias("n_rows")),
-        # Repeats are judged on all columns of the dump's own layout.
-        reduce(DataFrame.union, [
-            spark.read.parquet(d.path).distinct().agg(F.lit(d.snapshot).alias("snapshot"), F.count(F.lit(1)).alias("_n_distinct"))
-            for d in ds.dumps()
-        ]),
-        quarantine.groupBy("snapshot").agg(F.count(F.lit(1)).alias("n_invalid_coord")),
-        valid.groupBy("snapshot").agg(
-            F.count_if(~F.coalesce((F.col("lat").between(CITY_BOX.lat_min, CITY_BOX.lat_max))
-                                   & (F.col("lon").between(CITY_BOX.lon_min, CITY_BOX.lon_max)), F.lit(False))
-                       ).alias("n_outside_box")
-        ),
-        in_box.groupBy("snapshot").agg(F.count(F.lit(1)).alias("_n_in_box")),
-        lost.groupBy("snapshot").agg(
-            F.count_if(F.col("reason") == "unknown_vendor").alias("n_unknown_vendor"),
-            F.count_if(F.col("reason") == "outside_blocks").alias("n_outside_blocks"),
-        ),
-    ]
-    out = per_snapshot[0]
-    for part in per_snapshot[1:]:
-        out = out.join(part, "snapshot", "left")
+    """Per dump: raw rows, repeats, and how many rows stop at each stage.
+
+    Each dump is read twice: for its own rows, and for those that the joins lose.
+    """
+    lost = _lost(spark, folder).groupBy("snapshot").agg(
+        F.count_if(F.col("reason") == "unknown_vendor").alias("n_unknown_vendor"),
+        F.count_if(F.col("reason") == "outside_blocks").alias("n_outside_blocks"),
+    )
+    counted = reduce(DataFrame.union, [_raw_counts(spark, d) for d in Dataset(spark, folder).dumps()])
+    out = counted.join(lost, "snapshot", "left")
+
     def zero(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 

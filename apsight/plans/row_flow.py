@@ -130,7 +130,7 @@ def model_table_columns() -> list[str]:
 
 
 def assembled(ds: Dataset) -> tuple[DataFrame, DataFrame]:
-    """Model rows as (side, id, block_id, features, label) and the count of rows with null features."""
+    """Model rows as (side, id, block_id, features, label), and the rows left out for null features."""
     table = model_table_full(ds)
     ok = encoding.no_nulls(MODEL_FEATURES)
     rows = table.filter(ok).select(
@@ -138,7 +138,8 @@ def assembled(ds: Dataset) -> tuple[DataFrame, DataFrame]:
         encoding.assemble_array(MODEL_FEATURES).alias("features"),
         F.col(MODEL_LABEL).cast("double").alias("label"),
     )
-    rejected = table.filter(~ok).agg(F.count(F.lit(1)).alias("n_rejected"))
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in MODEL_FEATURES]))
+    rejected = table.filter(~ok).select(*ROW_IDENTITY, missing.alias("null_features"))
     return rows, rejected
 
 
@@ -316,6 +317,12 @@ def assemble_vector(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def rejected_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that :func:`assemble_vector` leaves out, with the names of their null features."""
+    _, rejected = assembled(Dataset(spark, folder))
+    return rejected
+
+
 def row_label(spark: SparkSession, folder: str) -> DataFrame:
     """The row-level dependent variable and its leak flag.
 

@@ -18,6 +18,9 @@ class BoundingBox:
 # Santiago's bounding box: lat in [-33.65, -33.28], lon in [-70.81, -70.50].
 CITY_BOX = BoundingBox(lat_min=-33.65, lat_max=-33.28, lon_min=-70.81, lon_max=-70.50)
 
+# A hundredth of that box, in the city's centre.
+CENTRE_BOX = BoundingBox(lat_min=-33.465, lat_max=-33.428, lon_min=-70.655, lon_max=-70.624)
+
 # Coordinate reference label carried by points and polygons (no reprojection).
 DEFAULT_CRS = "EPSG:4674"
 

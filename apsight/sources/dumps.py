@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from apsight.functions.coords import in_box, is_decimal_text, parse_decimal
 from apsight.settings import CITY_BOX, BoundingBox
+from apsight.sources.csv_records import read_csv
 
 LEGACY_LAYOUT = StructType(
     [
@@ -75,12 +76,13 @@ def dumps_in(
 def read_dump(spark: SparkSession, dump: Dump) -> DataFrame:
     """Read one dump with its declared layout, values untouched.
 
-    Paths that end in ``.csv`` or ``.csv.gz`` are read as CSV with a header line.
+    Paths that end in ``.csv`` or ``.csv.gz`` are read as CSV; columns are found by the header
+    line, in any order, and empty fields are null.
     """
-    reader = spark.read.schema(dump.schema)
     if dump.path.endswith((".csv", ".csv.gz")):
-        return reader.csv(dump.path, header=True, enforceSchema=False, escape='"')
-    return reader.parquet(dump.path)
+        table = read_csv(spark, dump.path)
+        return table.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in dump.schema])
+    return spark.read.schema(dump.schema).parquet(dump.path)
 
 
 def harmonize_schema(legacy: DataFrame) -> DataFrame:

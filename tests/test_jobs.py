@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from apsight.operators import model
 from apsight.plans import area_model, areas, ingest, row_flow, state, streams
 from apsight.plans.sql import available, reference_sql
-from tests.conftest import assert_same_rows, duck_for, rows_of_spark
+from tests.conftest import _close, assert_same_rows, duck_for, rows_of_spark
 
 JOB_MODULES = (areas, ingest, row_flow, area_model, state, streams)
 
@@ -238,6 +239,37 @@ def test_row_model_jobs_agree_with_the_report(spark, small, monkeypatch):
     assert (scores["train"].n_rows, scores["test"].n_rows) == (report.n_train, report.n_test)
 
 
+def copy_tables(source: str, folder) -> None:
+    """Copy a dataset's files without their permissions, which may be read-only."""
+    import os
+    import shutil
+
+    folder.mkdir()
+    for name in os.listdir(source):
+        if name.endswith(".parquet"):
+            shutil.copyfile(os.path.join(source, name), folder / name)
+
+
+def test_streams_start_afresh_when_a_dump_is_replaced(spark, small, tmp_path):
+    """The 2018 dump is replaced by its first half; both streams then equal the batch jobs."""
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "data"
+    copy_tables(small, folder)
+    streams.dump_stream_ingest(spark, str(folder))
+    streams.stream_block_vendor_counts(spark, str(folder))
+    table = pq.read_table(folder / "ap_dump_2018.parquet")
+    pq.write_table(table.slice(0, len(table) // 2), folder / "ap_dump_2018.parquet")
+    spark.catalog.clearCache()
+    for _ in range(2):
+        found = streams.dump_stream_ingest(spark, str(folder))
+        expected = ingest.snapshot_ingest(spark, str(folder))
+        assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+    counts = streams.stream_block_vendor_counts(spark, str(folder))
+    batch = areas.area_vendor_count(spark, str(folder)).select(counts.columns)
+    assert sorted(rows_of_spark(counts)) == sorted(rows_of_spark(batch))
+
+
 def test_stream_counts_take_only_new_files(spark, small, tmp_path):
     """A late file of the 2018 dump, here a copy of the 2019 rows, adds its networks to the counts."""
     import shutil
@@ -246,9 +278,9 @@ def test_stream_counts_take_only_new_files(spark, small, tmp_path):
     from apsight.plans.inputs import Dataset
 
     folder = tmp_path / "data"
-    shutil.copytree(small, folder)
+    copy_tables(small, folder)
     first = streams.stream_block_vendor_counts(spark, str(folder)).filter("snapshot = 2018").agg(F.sum("n_networks")).first()[0]
-    shutil.copy(folder / "ap_dump_2019.parquet", folder / "ap_dump_2018_late.parquet")
+    shutil.copyfile(folder / "ap_dump_2019.parquet", folder / "ap_dump_2018_late.parquet")
     again = streams.stream_block_vendor_counts(spark, str(folder)).filter("snapshot = 2018")
     both = georeference(Dataset(spark, small), (2018, 2019)).groupBy("block_id", "vendor").agg(F.count_distinct("bssid").alias("n"))
     assert sorted(rows_of_spark(again.select("block_id", "vendor", "n_networks"))) == sorted(rows_of_spark(both))
@@ -261,12 +293,13 @@ def test_csv_dumps_equal_parquet_dumps(spark, small, tmp_path):
 
     parquet = Dataset(spark, small)
     text = Dataset(spark, str(tmp_path), dump_names="ap_dump_{snapshot}.csv")
+    no_empty = lambda rows: sorted((tuple(None if v == "" else v for v in r) for r in rows), key=repr)
     for a, b in zip(parquet.dumps(), text.dumps()):
         # Spaces around coordinates are part of the text.
         read_dump(spark, a).write.csv(
             b.path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
-        assert sorted(rows_of_spark(read_dump(spark, b)), key=repr) == sorted(rows_of_spark(read_dump(spark, a)), key=repr)
+        assert no_empty(rows_of_spark(read_dump(spark, b))) == no_empty(rows_of_spark(read_dump(spark, a)))
 
 
 def test_change_between_any_two_dumps(spark, small):
@@ -275,3 +308,42 @@ def test_change_between_any_two_dumps(spark, small):
     assert found and all(
         (r.n_before, r.n_after) == (counts.get((2017, r.block_id, r.vendor), 0), counts.get((2019, r.block_id, r.vendor), 0)) for r in found
     )
+
+
+def test_null_features_are_listed(spark, small):
+    """Accepted and rejected rows together are the model table."""
+    table = row_flow.model_table(spark, small).collect()
+    rejected = row_flow.rejected_feature_rows(spark, small).collect()
+    nulls = lambda r: [c for c in row_flow.MODEL_FEATURES if r[c] is None]
+    key = lambda r, found: (r.side, r.id, r.block_id, found)
+    assert sorted(key(r, r.null_features) for r in rejected) == sorted(key(r, nulls(r)) for r in table if nulls(r))
+    assert row_flow.assemble_vector(spark, small).count() + len(rejected) == len(table)
+
+
+def test_training_board_gathers_the_feature_jobs(spark, small):
+    board = {r.block_id: r.asDict() for r in area_model.area_training_board(spark, small).collect()}
+    jobs = (areas.area_size_mix_features, areas.area_position_features, areas.area_parent_features, areas.area_turnover_features)
+    tables = [{r.block_id: r.asDict() for r in job(spark, small).collect() if r.asDict().get("snapshot", 2018) == 2018} for job in jobs]
+    label = {r.block_id: r.label for r in areas.area_label(spark, small).collect()}
+    split = {r.block_id: r.split for r in area_model.commune_holdout_split(spark, small).collect()}
+    counts = areas.area_vendor_count(spark, small).filter("snapshot < 2019").select("block_id", "commune_code").distinct().collect()
+    assert {(b, r["commune_code"]) for b, r in board.items()} == {tuple(r) for r in counts}
+    for block, row in board.items():
+        for table in tables:
+            features = [c for c in next(iter(table.values())) if c in area_model.BOARD_FEATURES]
+            expected = table.get(block, dict.fromkeys(features))
+            assert _close(tuple(row[c] for c in features), tuple(expected[c] for c in features))
+        assert row["label"] == label.get(block, 0.0) and row["split"] == split.get(block, row["split"])
+
+
+def test_forecast_covers_every_recent_block(spark, small, tmp_path):
+    few = model.BoostingParams(max_iter=2)
+    found = {r.block_id: r for r in area_model.next_change_forecast(spark, small, few).collect()}
+    label = {r.block_id: r.count_2019 for r in areas.area_label(spark, small).collect()}
+    assert {b: r.count_2019 for b, r in found.items()} == label
+    assert all(0 <= r.probability <= 1 and r.prediction == float(r.probability > 0.5) for r in found.values())
+    # With equal dumps nothing ever changes, and so nothing is forecast to.
+    folder = tmp_path / "data"
+    copy_tables(small, folder)
+    (folder / "ap_dump_2019.parquet").write_bytes((folder / "ap_dump_2018.parquet").read_bytes())
+    assert {r.prediction for r in area_model.next_change_forecast(spark, str(folder), few).collect()} == {0.0}
