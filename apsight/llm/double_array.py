@@ -20,36 +20,39 @@ class DoubleArray:
         self.states, starts, sizes = np.unique(parents, return_index=True, return_counts=True)
         slots = np.zeros(len(parents), np.int64)
         taken = np.zeros(2 * len(parents) + int(symbols.max(initial=0)) + 2, bool)
-        self.base = np.zeros(len(self.states), np.int64)
-        free = 0
+        at, reset = 0, 0
         # States with most symbols are hardest to place and go first.
         for state in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
-            own = symbols[starts[state] : starts[state] + sizes[state]].astype(np.int64)
-            own_slots, free, taken = self._place(own - own[0], free, taken)
-            taken[own_slots] = True
-            slots[starts[state] : starts[state] + sizes[state]] = own_slots
+            if 2 * sizes[state] <= reset or not reset:
+                # Smaller states may fit between those before them.
+                at, reset = 0, int(sizes[state])
+            own = slice(starts[state], starts[state] + sizes[state])
+            slots[own], taken = self._place(symbols[own].astype(np.int64) - int(symbols[own.start]), at, taken)
+            taken[slots[own]] = True
+            at = int(slots[own.start])
         # A single symbol fits anywhere.
         single = starts[sizes == 1]
         if np.count_nonzero(~taken) < len(single):
             taken = np.append(taken, np.zeros(len(single), bool))
         slots[single] = np.flatnonzero(~taken)[: len(single)]
         self.base = slots[starts] - symbols[starts]
-        self.owner = np.full(int(slots.max(initial=0)) + 1, -1, np.int64)
+        self.owner = np.full(int(slots.max(initial=0)) + 1, -1, np.int32)
         self.owner[slots] = parents
-        self.target = np.zeros(len(self.owner), np.int64)
+        self.target = np.zeros(len(self.owner), np.int32)
         self.target[slots] = first + np.arange(len(slots))
 
     @staticmethod
-    def _place(shape: np.ndarray, free: int, taken: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
-        """The first free slots of the given shape, the first free slot, and the array, longer if need be."""
-        free += int(np.argmin(taken[free:]))
-        at = free
+    def _place(shape: np.ndarray, at: int, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Free slots of the given shape from ``at`` on, and the array, longer if need be."""
         while True:
             if at + TRIED + shape[-1] >= len(taken):
                 taken = np.append(taken, np.zeros(len(taken) + TRIED + int(shape[-1]), bool))
-            fits = np.flatnonzero(~taken[np.arange(at, at + TRIED)[:, None] + shape].any(axis=1))
+            fits = np.arange(at, at + TRIED)
+            # A few symbols rule out most places.
+            for some in (shape[:8], shape[8:64], shape[64:]):
+                fits = fits[~taken[fits[:, None] + some].any(axis=1)]
             if len(fits):
-                return at + int(fits[0]) + shape, free, taken
+                return int(fits[0]) + shape, taken
             at += TRIED
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
