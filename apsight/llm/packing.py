@@ -101,5 +101,6 @@ def pack_documents(
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
                 names = ("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        encoder(tokenizer).forget()
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(pack, SCHEMA)

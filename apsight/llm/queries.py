@@ -74,8 +74,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from the labelled documents not held out."""
     docs, out = _documents(spark, folder), held_out(4, 2)
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.filter(~out).join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    model = train_toxicity_model(docs.filter(~out), labels)
     scored = score_toxicity(docs, model)
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scored.select("doc_id", out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -47,6 +47,7 @@ def _tokenise(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 rows.append((doc_id, len(found), press(bytes([small]) + found.astype("<u2" if small else "<u4").tobytes())))
             if rows:
                 yield _record(rows, TOKENISED)
+        encoder(tokenizer).forget()
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, TOKENISED)
 

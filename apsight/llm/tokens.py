@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
@@ -14,14 +15,16 @@ _BEFORE_SPACES = re.compile(r"(?<=\S)(?= )")
 # Further cuts at which the tokenizer's split also ends: letters before a full stop, comma or
 # line feed, and one line feed after punctuation before letters.
 _IN_PIECE = re.compile(r"(?<=[^\W\d_])(?=[.,\n])|(?<=[.,]\n)(?=[^\W\d_])")
-MAX_KNOWN = 1_000_000
+# Pieces that are remembered within a task, and those that stay: the first ones are the most frequent.
+MAX_KNOWN = 300_000
+KEPT = 50_000
 
 
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids by the tokenizers library.
 
-    Each distinct piece (a word with the space before it) is encoded once and kept; the
-    memory starts anew beyond ``MAX_KNOWN`` pieces. Texts that contain one of the
+    Each distinct piece (a word with the space before it) is encoded once and kept; beyond
+    ``MAX_KNOWN`` pieces all but the first are forgotten. Texts that contain one of the
     tokenizer's special tokens are encoded whole.
     """
 
@@ -45,6 +48,10 @@ class WordEncoder:
         known.update(zip(new, self._ids(new)))
         known.update({p: b"".join([known[x] for x in found]) for p, found in parts.items() if len(found) > 1})
 
+    def forget(self) -> None:
+        """Keep the first pieces only. Call it after a task, since the worker lives on."""
+        self.known = dict(islice(self.known.items(), KEPT))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, in order."""
         whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
@@ -62,7 +69,7 @@ class WordEncoder:
                 first, *others = text.split(" ")
                 cut.append([first, *map(" ".__add__, others)])
         if len(self.known) > MAX_KNOWN:
-            self.known = {}
+            self.forget()
         known = self.known
         self._learn({p for pieces in cut for p in pieces if p not in known})
         return [b"".join([known[p] for p in pieces]) for pieces in cut]

@@ -123,23 +123,28 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-highest.astype(np.float64)))
 
 
-def train_toxicity_model(labelled: DataFrame, per_label: int = TRAIN_PER_LABEL, rounds: int = 4, epochs: int = 6) -> ToxicityModel | None:
-    """Learn from documents with ``text`` and ``toxic`` (0 or 1; others are left out).
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = TRAIN_PER_LABEL, rounds: int = 4, epochs: int = 6) -> ToxicityModel | None:
+    """Learn from the documents that ``labels`` calls ``toxic`` or not (1 or 0; others are left out).
 
     Only a bounded sample reaches the driver: about ``per_label`` documents of each label,
-    chosen by a hash of their id. A toxic document need not be toxic throughout, so each
+    chosen by a hash of their id before any text is moved. A toxic document need not be toxic throughout, so each
     round trains on the window of each document that scores highest so far. Evidence for
     a document's words comes from the other half of the sample, so that the network does
     not learn to trust words it has seen only there. None unless both labels occur.
     """
-    labelled = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic"), whole_text().alias("text"))
-    labelled = labelled.filter(f"toxic IN (0, 1) AND length(text) <= {TRAIN_CHARS}")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic IN (0, 1)")
+    labelled = texts.filter(F.length("text") <= TRAIN_CHARS).select("doc_id").join(known, "doc_id")
     sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(sizes) < 2:
         return None
     order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
     share = F.when(F.col("toxic") == 1, min(1.0, per_label / sizes[1])).otherwise(min(1.0, per_label / sizes[0]))
-    sample = sorted(labelled.filter(order < share * (1 << 20)).select("toxic", "text", order.alias("order")).collect(), key=lambda r: (r["order"], r["text"]))
+    chosen = labelled.filter(order < share * (1 << 20)).distinct().collect()
+    # About per_label ids of each label.
+    picked = docs.sparkSession.createDataFrame(chosen, labelled.schema)
+    found = texts.filter(F.length("text") <= TRAIN_CHARS).join(F.broadcast(picked), "doc_id").select("toxic", "text", order.alias("order"))
+    sample = sorted(found.collect(), key=lambda r: (r["order"], r["text"]))
     target = np.array([r["toxic"] for r in sample])
     if len(set(target)) < 2:
         return None

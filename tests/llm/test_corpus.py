@@ -309,8 +309,9 @@ def test_gradients_match_differences():
 def test_toxicity_learns_from_labels(spark, docs, none):
     rude = lambda i: f"{prose('en', 70)} blockhead {prose('en', 70)}" if i % 4 == 0 else prose("en", 140)
     labelled = spark.createDataFrame([(i, rude(i), int(i % 4 == 0)) for i in range(400)], "doc_id long, text string, toxic int")
-    model = train_toxicity_model(labelled.filter("doc_id < 300"))
+    # The texts' table has a column named like the labels' too.
+    model = train_toxicity_model(labelled.filter("doc_id < 300"), labelled)
     scores = {r.doc_id: r.score for r in score_toxicity(labelled, model).collect()}
     assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(300, 400))
     assert all(0 <= r.score <= 1 for r in score_toxicity(docs, model).collect())
-    assert train_toxicity_model(labelled.filter("toxic = 0")) is None and score_toxicity(none, model).count() == 0
+    assert train_toxicity_model(labelled, labelled.filter("toxic = 0")) is None and score_toxicity(none, model).count() == 0
