@@ -7,7 +7,6 @@ Jobs that compare two dumps take them as ``before`` and ``after``.  They georefe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from apsight.operators import area_features as feat
 from apsight.operators import areas as ops

@@ -100,6 +100,6 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     first = _lines(spark, path).filter("start = 0").first()
     if first is None:
         raise ValueError(f"{path} has no header line")
-    names = next(csv.reader([first["value"].removeprefix("﻿").rstrip("\r")]))
+    names = next(csv.reader([first["value"].removeprefix("\ufeff").rstrip("\r")]))
     schema = ", ".join("`{}` string".format(name.replace("`", "``")) for name in names)
     return read_records(spark, path).select(F.from_csv("record", schema, DIALECT).alias("r")).select("r.*")
