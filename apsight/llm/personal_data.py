@@ -19,13 +19,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# Characters on either side of a protected value in which terms are held to be about it.
-CONTEXT = 100
-# Distinct texts in which a term must stand beside a value before their link counts.
-MIN_TEXTS = 3
 # Shares of a value's information that a term may disclose: generalised from the first on,
 # removed from the second on.
-GENERALISE, REMOVE = 0.9, 0.97
+GENERALISE, REMOVE = 0.5, 0.8
 LETTERS = r"\p{L}\p{N}"
 SPAN = "struct<start:int,kind_order:int,end:int,kind:string>"
 
@@ -86,42 +82,80 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
     return found.withColumn("base", F.array_sort(F.concat(*spans))).drop(*[f"__{k}" for k in PATTERNS])
 
 
+def _words(text: Column) -> Column:
+    return F.split(text, f"[^{LETTERS}]+")
+
+
 def _terms(text: Column) -> Column:
-    return F.filter(F.array_distinct(F.split(text, f"[^{LETTERS}]+")), lambda w: F.length(w) > 2)
+    return F.filter(F.array_distinct(_words(text)), lambda w: F.length(w) > 2)
 
 
-def revealing_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Terms that disclose a protected value, and where they occur.
+def _entities(text: Column, spans: Column) -> Column:
+    """What the spans stand for in any spelling: mailboxes without tag, mail domains, plain digits, addresses."""
 
-    ``docs`` has ``doc_id``, ``text`` and ``base``. A term discloses of a value the share
-    PMI(value; term) / information(value): 0 if they are independent, 1 if the term occurs
-    beside that value only. Equal texts count once. Returns ``term`` and ``disclosed`` (the
-    greatest share over all values), and ``doc_id`` and ``term`` of every occurrence.
-    """
-    number = F.xxhash64("text")
-    around = lambda s: F.concat_ws(
-        " ",
-        F.substring("text", F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))),
-        F.substring("text", s["end"] + 1, F.lit(CONTEXT)),
+    def pooled(s: Column) -> Column:
+        value = F.lower(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
+        mailbox = F.regexp_replace(value, r"\+[^@]*@", "@")
+        names = F.when(s["kind"] == "email", F.array(mailbox, F.substring_index(value, "@", -1)))
+        return names.when(s["kind"] == "ip", F.array(value)).otherwise(F.array(_digits(value)))
+
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(spans, pooled))))
+
+
+def _protected_texts(read: DataFrame) -> DataFrame:
+    """Distinct texts with protected values: ``number``, ``copies``, ``entities``, and the other ``words`` with their places."""
+    text, value = F.col("text"), lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"])
+    texts = read.filter(F.size("base") > 0).select(
+        F.xxhash64("text").alias("number"),
+        _entities(text, F.col("base")).alias("entities"),
+        _words(text).alias("words"),
+        _words(F.array_join(F.transform("base", value), " ")).alias("own"),
     )
-    value = lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"])
-    values = docs.filter(F.size("base") > 0).select(number.alias("number"), "text", F.explode("base").alias("span"))
-    span = F.col("span")
-    beside = values.select("number", value(span).alias("value"), _terms(around(span)).alias("terms"))
-    beside = saved(beside.distinct(), "protected")
-    known = beside.groupBy("value").agg(F.countDistinct("number").alias("n_value")).filter(f"n_value >= {MIN_TEXTS}")
-    pairs = beside.join(known, "value").select("value", "n_value", "number", F.explode("terms").alias("term")).distinct()
-    pairs = pairs.groupBy("value", "n_value", "term").agg(F.count(F.lit(1)).alias("n_both")).filter(f"n_both >= {MIN_TEXTS}")
-    pairs = saved(pairs, "beside")
-    wanted = pairs.select("term").distinct()
-    uses = docs.select("doc_id", number.alias("number"), F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term")
-    uses = saved(uses, "uses")
-    texts = docs.agg(F.approx_count_distinct(number)).first()[0]
-    spread = uses.groupBy("term").agg(F.countDistinct("number").alias("n_term"))
-    information = F.log(F.greatest(F.lit(texts) / F.col("n_value"), F.lit(1.0001)))
-    disclosed = 1 + F.log(F.col("n_both") / F.col("n_term")) / information
-    revealing = pairs.join(spread, "term").groupBy("term").agg(F.max(disclosed).alias("disclosed"))
-    return revealing.filter(f"disclosed >= {GENERALISE}"), uses.select("doc_id", "term")
+    texts = texts.groupBy("number", "entities", "words", "own").agg(F.count(F.lit(1)).alias("copies"))
+    near = lambda w, i: F.struct(w.alias("term"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("place"))
+    other = lambda w: (F.length(w["term"]) > 2) & ~F.array_contains("own", w["term"])
+    return texts.select("number", "copies", "entities", F.filter(F.transform("words", near), other).alias("words"))
+
+
+def _vouched(n: str) -> Column:
+    """Share of the evidence that is left when no text vouches for itself."""
+    return (F.col(n) - 1) / F.col(n)
+
+
+def revealing_terms(read: DataFrame) -> DataFrame:
+    """Terms that disclose a protected value: ``term`` and ``disclosed``, the greatest share over all values.
+
+    ``read`` has ``text`` and ``base``. With p the chance that a document with the term holds
+    the value, and q that of any document, the term discloses the divergence of p from q in
+    relation to the value's whole information, -log q: 0 if they are independent, 1 if the
+    term is certain to stand beside the value. p is lowered for small evidence: one of the
+    texts is left out, and uses between the same two words, as in near copies, are one.
+    """
+    protected = saved(_protected_texts(read), "protected")
+    # A term cannot disclose more of one value than its share of documents with any value,
+    # so frequent words are ruled out by counts before anything is joined to their uses.
+    inside = protected.select("copies", F.explode(F.array_distinct("words.term")).alias("term"))
+    inside = inside.groupBy("term").agg(F.sum("copies").alias("n_inside"), F.count(F.lit(1)).alias("n_texts"))
+    spread = read.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    bound = _vouched("n_texts") * F.col("n_inside") / F.col("n_term")
+    able = inside.filter(_vouched("n_texts") >= GENERALISE).join(spread, "term").filter(bound >= GENERALISE)
+    able = saved(able.select("term", "n_term"), "able")
+
+    uses = protected.select("number", "copies", "entities", F.explode("words").alias("word"))
+    uses = uses.select("number", "copies", "entities", "word.*").join(able, "term")
+    uses = uses.select("number", "copies", "term", "n_term", "place", F.explode("entities").alias("entity"))
+    # One row for each text first, then one for each term and value.
+    pairs = uses.groupBy("entity", "term", "n_term", "number").agg(F.first("copies").alias("copies"), F.min("place").alias("place"))
+    pairs = pairs.groupBy("entity", "term", "n_term").agg(F.sum("copies").alias("n_both"), F.countDistinct("place").alias("n_places"))
+    known = protected.select("copies", F.explode("entities").alias("entity")).groupBy("entity").agg(F.sum("copies").alias("n_value"))
+
+    documents = read.count()
+    p = _vouched("n_places") * F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
+    q = F.col("n_value") / F.lit(documents)
+    pairs = pairs.filter(p >= GENERALISE).join(known, "entity").filter((q < p) & (p < 1))
+    gained = p * F.log(p / q) + (1 - p) * F.log((1 - p) / (1 - q))
+    revealing = pairs.groupBy("term").agg(F.max(-gained / F.log(q)).alias("disclosed"))
+    return saved(revealing.filter(f"disclosed >= {GENERALISE}"), "revealing")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -132,11 +166,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     as empty and have no spans; rows without a doc_id get pattern matches only.
     """
     read = pattern_spans(docs.withColumn("text", whole_text()))
-    revealing, uses = revealing_terms(read)
+    revealing = revealing_terms(read)
+    uses = read.filter("doc_id IS NOT NULL").select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
     strict = F.collect_list(F.when(F.col("disclosed") >= REMOVE, F.col("term")))
     mild = F.collect_list(F.when(F.col("disclosed") < REMOVE, F.col("term")))
     pattern = lambda terms: F.concat(F.lit(f"(?<![{LETTERS}])(?:"), F.array_join(terms, "|"), F.lit(f")(?![{LETTERS}])"))
-    hits = uses.distinct().join(revealing, "term").filter("doc_id IS NOT NULL").groupBy("doc_id")
+    hits = uses.join(revealing, "term").distinct().groupBy("doc_id")
     hits = hits.agg(pattern(strict).alias("__removed"), pattern(mild).alias("__generalised"))
     # The hits are few and are written first, so that Spark knows their size for the join.
     joined = read.join(saved(hits, "hits"), "doc_id", "left")

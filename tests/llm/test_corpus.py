@@ -208,6 +208,22 @@ def test_personal_data_spans_and_clean_text(spark, docs, none):
     assert sanitise(none).count() == 0
 
 
+def test_terms_beside_pooled_values(spark):
+    """Made-up mail domains, numbers and names: only evidence from several independent texts counts."""
+    fill = lambda i: f"{prose('en', 6)} w{i}x"
+    texts = [f"{fill(i)} Quillfeather {fill(i + 50)} box{i}@quill.test {prose('en', 40)}" for i in range(8)]
+    spellings = ["+1 555 010 9999", "+1-555-010-9999", "+1 (555) 010-9999", "+1.555.010.9999"]
+    texts += [f"{fill(i)} Ombersley {fill(i + 70)} {spellings[i % 4]}" for i in range(8)]
+    copy = f"{prose('en', 20)} Nearcopyson {prose('en', 20)} one@copy.test"
+    texts += [f"{copy} {i}" for i in range(8)] + [f"{prose('en', 9)} Onceonly once@single.test"] * 5
+    texts += [prose("en", 20) for _ in range(300)] + ["Quillfeather and Ombersley met Nearcopyson and Onceonly"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [r.text[s.start : s.end] for s in r.spans if s.kind in ("generalised", "removed")] for r in find_personal_data(table).collect()}
+    assert found[len(texts) - 1] == ["Quillfeather", "Ombersley"]
+    assert all(found[i] == ["Quillfeather"] for i in range(8)) and all(found[i] == ["Ombersley"] for i in range(8, 16))
+    assert not any(found[i] for i in range(16, len(texts) - 1))
+
+
 def test_languages(docs, none):
     model = train_language_model(docs.filter("doc_id < 20"))
     found = {r.doc_id: r for r in identify_languages(docs, model).collect()}
