@@ -7,6 +7,7 @@ Jobs that compare two dumps take them as ``before`` and ``after``.  They georefe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apsight.operators import area_features as feat
 from apsight.operators import areas as ops
@@ -17,6 +18,7 @@ from apsight.plans.inputs import Dataset
 from apsight.session import run_folder
 from apsight.settings import AFTER, BEFORE, CITY_BOX, TRACKED_VENDORS
 from apsight.sources.dumps import bbox_filter, snapshot_ingest
+from apsight.sources.geojson import with_multipolygon, write_features
 
 DUMP_PAIRS = ((2017, 2018), (2018, 2019), (2017, 2019))
 TRACKED = [v.name for v in TRACKED_VENDORS]
@@ -160,3 +162,19 @@ def vendor_regions(spark: SparkSession, folder: str) -> DataFrame:
     # Read for the shares and again for the regions' networks.
     georef = georeference(ds).select("snapshot", "vendor", "commune_code", "zone", "block_id", "bssid").distinct()
     return regions.vendor_regions(georef.checkpoint(eager=True), ds.layer(), TRACKED)
+
+
+def block_map_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every census block with the change in Cisco's network count from 2018 to 2019, as GeoJSON.
+
+    The features are written to ``target``, a new folder, or else to this session's work folder.
+    """
+    ds = Dataset(spark, folder)
+    counts = feat.area_label(georeference(ds, (BEFORE, AFTER)), BEFORE, AFTER).drop("label")
+    blocks = with_multipolygon(ds.layer()).select("block_id", "commune", "geometry").join(counts, "block_id", "left")
+    before, after = [F.coalesce(F.col(f"count_{year}"), F.lit(0)) for year in (BEFORE, AFTER)]
+    blocks = blocks.select(
+        "block_id", "commune", before.alias(f"count_{BEFORE}"), after.alias(f"count_{AFTER}"), (after - before).alias("count_change"), "geometry"
+    ).checkpoint()
+    write_features(blocks, target or run_folder(spark, "block-map"))
+    return blocks.withColumn("geometry", F.to_json("geometry"))
