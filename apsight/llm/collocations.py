@@ -32,6 +32,10 @@ PER_LANGUAGE = 2000
 BROADCAST_STEPS = 4_000_000
 # Text bytes that are split into words at a time.
 SPLIT_BYTES = 2 << 20
+# Words of the corpus for each bucket in which counts of phrases are summed.
+BUCKET_WORDS = 2_000_000
+# Different phrases that a task counts before it passes the counts on.
+HELD_COUNTS = 2_000_000
 # Parts in which a language's phrases are ranked before the best of all parts are.
 RANKING_PARTS = 64
 
@@ -88,24 +92,27 @@ def count_words(docs: DataFrame) -> DataFrame:
     return _texts(docs).mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _parts(rows: DataFrame, size: int) -> Iterator[pa.Table]:
-    """Numbered rows in order, in tables of ``size`` at most."""
+def _parts(rows: DataFrame, size: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Numbered rows in order, in tables of ``size`` at most, and whether more follow."""
     n = rows.count()
     for first in range(1, n + 1, size):
-        yield rows.filter(F.col("number").between(first, first + size - 1)).orderBy("number").toArrow()
+        yield rows.filter(F.col("number").between(first, first + size - 1)).orderBy("number").toArrow(), first + size <= n
 
 
-def _place_words(docs: DataFrame, words: DataFrame, size: int) -> DataFrame:
-    """Every text as ``symbols``: its words' numbers, with 0 for other words and between pieces."""
+def _place_words(docs: DataFrame, words: DataFrame, size: int) -> tuple[DataFrame, str | None]:
+    """Every text as ``symbols``: its words' numbers, with 0 for other words and between pieces.
+
+    Returns the table and its folder, or no folder if there is no word and so no row.
+    """
     rows, folder = _texts(docs).withColumn("symbols", F.lit(None).cast("binary")), None
-    for part in _parts(words.select("number", "lang", "word"), size):
+    for part, more in _parts(words.select("number", "lang", "word"), size):
         known = {}
         for lang in part["lang"].unique().to_pylist():
             own = part.filter(pc.equal(part["lang"], lang))
             known[lang] = own["word"].combine_chunks(), np.append(own["number"].to_numpy(), 0)
         vocabulary = docs.sparkSession.sparkContext.broadcast(known)
 
-        def run(batches: Iterator[pa.RecordBatch], vocabulary=vocabulary) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], vocabulary=vocabulary, more=more) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, SPLIT_BYTES):
                 words, text, piece = split_words(batch.column(1))
                 found, langs = words.dictionary_encode(), batch.column(0).dictionary_encode()
@@ -122,13 +129,15 @@ def _place_words(docs: DataFrame, words: DataFrame, size: int) -> DataFrame:
                 placed = np.split(np.insert(symbols, gaps, 0), ends[:-1])
                 before = batch.column(2).to_pylist()
                 filled = [p if b is None else p + np.frombuffer(b, np.int32) for p, b in zip(placed, before)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([f.astype(np.int32).tobytes() for f in filled], pa.binary())], ["lang", "text", "symbols"])
+                texts = batch.column(1) if more else pa.nulls(batch.num_rows, pa.string())
+                numbers = pa.array([f.astype(np.int32).tobytes() for f in filled], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), texts, numbers], ["lang", "text", "symbols"])
 
         before = folder
         rows, folder = written(rows.mapInArrow(run, "lang string, text string, symbols binary"), "placed-words")
         if before:
             discard(docs.sparkSession, before)
-    return rows.select("symbols").filter("symbols is not null")
+    return rows.select("symbols").filter("symbols is not null"), folder
 
 
 def _joined(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -137,33 +146,82 @@ def _joined(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(gap.join([*column.to_pylist(), b""]), np.int32) for column in batch.columns]
 
 
-def _tally(placed: DataFrame, length: int) -> DataFrame:
-    """How often each state is reached (``symbol`` 0), and is followed by a symbol it can go on with.
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its counts."""
+    joined = np.concatenate(keys)
+    order = np.argsort(joined, kind="stable")
+    joined = joined[order]
+    edge = np.flatnonzero(np.append(True, joined[1:] != joined[:-1])[: len(joined)])
+    return joined[edge], np.add.reduceat(np.concatenate(counts)[order], edge) if len(edge) else np.zeros(0, np.int64)
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """All numbers' first bytes, then all second ones and so on, which a shuffle compresses well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    """The numbers that :func:`_planes` was given."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _bucketed(keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket of keys; ``keys`` are in order and stay so."""
+    bucket = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % buckets
+    order = np.argsort(bucket, kind="stable")
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)).tolist()
+    cuts = [order[a:b] for a, b in zip(edges, edges[1:])]
+    columns = [pa.array([_planes(x[cut]) for cut in cuts], pa.binary()) for x in (keys, counts)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[order[edges[:-1]]] if cuts else [], pa.int64()), *columns], ["bucket", "keys", "counts"])
+
+
+def _tally(placed: DataFrame, length: int, min_count: int, buckets: int) -> DataFrame:
+    """States reached ``min_count`` times (``symbol`` 0), and symbols that follow one as often.
 
     ``placed`` has the texts' ``symbols``, and in ``states`` the frequent phrase of ``length``
-    words at each place. A phrase can go on where another one starts at its second word.
+    words at each place. A phrase can go on where another one starts at its second word. Most
+    pairs of a state and a symbol are rare, so tasks send their counts packed, by buckets of pairs.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, held = [], [], 0
         for batch in chunks(batches):
             symbols, states = _joined(batch)
-            reached = states[states > 0]
-            low = int(reached.min(initial=1))
-            visits = np.bincount(reached - low)
-            visited = np.flatnonzero(visits)
             at = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
-            pairs, n = np.unique(states[at].astype(np.int64) << 32 | symbols[at + length], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate((visited + low, pairs >> 32))),
-                    pa.array(np.concatenate((np.zeros(len(visited), np.int64), pairs & 0xFFFFFFFF))),
-                    pa.array(np.concatenate((visits[visited], n))),
-                ],
-                ["state", "symbol", "n"],
-            )
-
-    counted = placed.select("symbols", "states").mapInArrow(run, "state long, symbol long, n long")
-    return counted.groupBy("state", "symbol").agg(F.sum("n").alias("n"))
+            for seen in (states[states > 0].astype(np.int64) << 32, states[at].astype(np.int64) << 32 | symbols[at + length]):
+                pairs, n = np.unique(seen, return_counts=True)
+                keys.append(pairs)
+                counts.append(n)
+                held += len(pairs)
+            if held > HELD_COUNTS:
+                pairs, n = _summed(keys, counts)
+                keys, counts, held = [pairs], [n], len(pairs)
+                if 2 * held > HELD_COUNTS:
+                    yield _bucketed(pairs, n, buckets)
+                    keys, counts, held = [], [], 0
+        if held:
+            yield _bucketed(*_summed(keys, counts), buckets)
+
+    def frequent(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = _summed(keys, counts)
+        pairs, n = pairs[n >= min_count], n[n >= min_count]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, n)], ["state", "symbol", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, current = [], [], None
+        for batch in batches:
+            for bucket, packed, n in zip(*batch.columns):
+                if keys and bucket.as_py() != current:
+                    yield frequent(keys, counts)
+                    keys, counts = [], []
+                current = bucket.as_py()
+                keys.append(_numbers(packed.as_py()))
+                counts.append(_numbers(n.as_py()))
+        if keys:
+            yield frequent(keys, counts)
+
+    packed = placed.select("symbols", "states").mapInArrow(count, "bucket long, keys binary, counts binary")
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add, "state long, symbol long, n long")
 
 
 def _advance(placed: DataFrame, steps: DataFrame, length: int, size: int) -> tuple[DataFrame, str | None]:
@@ -173,11 +231,11 @@ def _advance(placed: DataFrame, steps: DataFrame, length: int, size: int) -> tup
     """
     spark = placed.sparkSession
     rows, folder = placed.withColumn("next", F.lit(None).cast("binary")), None
-    for part in _parts(steps, size):
+    for part, more in _parts(steps, size):
         parents, symbols = part["state"].to_numpy(), part["symbol"].to_numpy()
         trie = spark.sparkContext.broadcast(DoubleArray(parents, symbols, int(part["number"][0].as_py())))
 
-        def run(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], trie=trie, more=more) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches):
                 ahead, states = _joined(batch.select([0, 1]))
                 found = np.zeros(len(states), np.int32)
@@ -188,7 +246,8 @@ def _advance(placed: DataFrame, steps: DataFrame, length: int, size: int) -> tup
                 own = [found[s : s + n] for s, n in zip(starts, sizes)]
                 before = batch.column(2).to_pylist()
                 filled = [o if b is None else o + np.frombuffer(b, np.int32) for o, b in zip(own, before)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([f.tobytes() for f in filled], pa.binary())], ["symbols", "states", "next"])
+                states = batch.column(1) if more else pa.nulls(batch.num_rows, pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), states, pa.array([f.tobytes() for f in filled], pa.binary())], ["symbols", "states", "next"])
 
         before = folder
         rows, folder = written(rows.mapInArrow(run, "symbols binary, states binary, next binary"), "phrase-states")
@@ -206,10 +265,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, broadcast: int
     counts = saved(count_words(docs).filter((F.col("n") >= min_count) | F.col("word").isNull()), "word-counts")
     numbered = lambda rows, order: global_row_number(rows, order).withColumn("number", F.col("row_number") + 1).drop("row_number")
     words = numbered(counts.filter("word is not null"), ["lang", "word"])
-    placed = saved(_place_words(docs, words, broadcast), "texts-as-numbers").withColumn("states", F.col("symbols"))
+    placed, folder = _place_words(docs, words, broadcast)
+    placed = placed.withColumn("states", F.col("symbols"))
+    occurrences = counts.filter("word is null").agg(F.sum("n")).first()[0] or 0
+    buckets = 1 + occurrences // BUCKET_WORDS
     level = words.select("number", "lang", F.col("word").alias("phrase"))
     phrases = [words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")]
-    seen, folder = saved(_tally(placed, 1).filter(F.col("n") >= min_count), "phrase-counts"), None
+    seen = saved(_tally(placed, 1, min_count, buckets), "phrase-counts")
     for length in range(1, MAX_WORDS):
         steps = numbered(seen.filter("symbol > 0").select("state", "symbol"), ["state", "symbol"])
         before = folder
@@ -219,7 +281,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, broadcast: int
         follower = words.select(F.col("number").alias("symbol"), "word")
         level = steps.join(level.withColumnRenamed("number", "state"), "state").join(follower, "symbol")
         level = level.select("number", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"))
-        seen = saved(_tally(placed, length + 1).filter(F.col("n") >= min_count), "phrase-counts")
+        seen = saved(_tally(placed, length + 1, min_count, buckets), "phrase-counts")
         reached = seen.filter("symbol = 0").select(F.col("state").alias("number"), "n")
         phrases.append(level.join(reached, "number").select("lang", "phrase", F.lit(length + 1).alias("size"), "n"))
     found = phrases[0]

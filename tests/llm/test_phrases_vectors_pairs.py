@@ -48,8 +48,9 @@ def plain_collocations(rows: list[tuple], top: int, least: int) -> list[tuple]:
     return sorted(result)
 
 
-@pytest.mark.parametrize("broadcast", [1000, 7])
-def test_phrases_equal_a_plain_count(spark, broadcast):
+@pytest.mark.parametrize(("broadcast", "bucket"), [(1000, 2_000_000), (7, 90)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, broadcast, bucket):
+    monkeypatch.setattr("apsight.llm.collocations.BUCKET_WORDS", bucket)
     vocabulary = ["Salt", "and", "Pepper", "é", "of", "the", "sea\t", "a.", "b,c", "x y", "\n", "Und"]
     rows = [(" ".join(draw.choice(vocabulary) for _ in range(draw.randint(0, 60))), draw.choice(["en", "de", None, "und"])) for _ in range(120)]
     rows += [(None, "en"), ("", None), ("  \t ", "fr"), ("so so so so so so", "en"), *rows[:3]]
