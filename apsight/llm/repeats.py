@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apsight.llm.dealing import meet
 from apsight.llm.suffixes import repeated_starts
-from apsight.llm.text import chunks, saved, whole_text
+from apsight.llm.text import chunks, discard, saved, whole_text, written
 
 MIN_BYTES = 200
 # Strings meet by the least hash of the grams of this many bytes in them.
@@ -26,7 +26,7 @@ TRANSFORM_BYTES = 1 << 20
 HASHED_BYTES = 1 << 20
 _PLACE_BITS = np.uint64(28)
 _BASE = 0x9E3779B97F4A7C15
-STRETCHES = "row long, start long, windows long, gram long, bytes binary"
+STRETCHES = "row binary, start long, windows long, times long, gram long, bytes binary"
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,15 +66,37 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return owner[start], start - first[owner[start]], count, gram
 
 
+def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[list[bytes], np.ndarray, list[bytes]]]:
+    """Texts in pieces of bounded size, with the names of their rows and where they start there.
+
+    Pieces of one text overlap, so that each ``length``-byte window lies in exactly one.
+    """
+    rows, starts, texts, size = [], [], [], 0
+    for batch in chunks(batches, HASHED_BYTES):
+        for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
+            data = text.encode()
+            for at in range(0, len(data) - length + 1, HASHED_BYTES):
+                rows.append(row)
+                starts.append(at)
+                texts.append(data[at : at + HASHED_BYTES + length - 1])
+                size += len(texts[-1])
+                if size >= HASHED_BYTES:
+                    yield rows, np.array(starts), texts
+                    rows, starts, texts, size = [], [], [], 0
+    if texts:
+        yield rows, np.array(starts), texts
+
+
 def _repeated_grams(docs: DataFrame, length: int) -> np.ndarray:
     """A bit map of the grams that occur at the head of more than one stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, HASHED_BYTES):
-            gram = stretches([t.encode() for t in batch["text"].to_pylist()], length)[3]
-            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.uint64) >> np.uint64(64 - MAP_BITS)).cast(pa.int64())], ["slot"])
+        for _, _, texts in _segments(batches, length):
+            gram = stretches(texts, length)[3]
+            slots, n = np.unique(gram.view(np.uint64) >> np.uint64(64 - MAP_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(n)], ["slot", "n"])
 
-    slots = docs.select("text").mapInArrow(run, "slot long").groupBy("slot").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    slots = docs.select("row", "text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1")
     pages = slots.groupBy(F.shiftright("slot", 16).alias("page")).agg(F.collect_list((F.col("slot") % (1 << 16)).cast("int")).alias("bits"))
     found = np.zeros(1 << MAP_BITS, bool)
     for page, bits in pages.toPandas().itertuples(index=False):
@@ -82,26 +104,45 @@ def _repeated_grams(docs: DataFrame, length: int) -> np.ndarray:
     return np.packbits(found, bitorder="little")
 
 
+def _first_of_runs(texts: list[bytes], found: tuple[np.ndarray, ...], length: int) -> np.ndarray:
+    """The stretches that differ from the one right before them.
+
+    In a line of dashes, or another text that repeats itself at once, all others are equal.
+    """
+    owner, start, count, gram = found
+    same = np.zeros(len(owner), bool)
+    same[1:] = (owner[1:] == owner[:-1]) & (gram[1:] == gram[:-1]) & (count[1:] == count[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    for i in np.flatnonzero(same).tolist():
+        text, at, n = texts[owner[i]], int(start[i]), int(count[i])
+        same[i] = text[at : at + n + length - 1] == text[at - n : at + length - 1]
+    return np.flatnonzero(~same)
+
+
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
-    """All stretches whose gram may occur elsewhere, with their bytes."""
+    """All stretches whose gram may occur elsewhere, with their bytes.
+
+    A stretch that follows itself ``times`` times is one row.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_grams(docs, length))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, HASHED_BYTES):
-            texts = [t.encode() for t in batch["text"].to_pylist()]
-            owner, start, count, gram = stretches(texts, length)
-            slot = (gram.view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+        for rows, offsets, texts in _segments(batches, length):
+            found = stretches(texts, length)
+            slot = (found[3].view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
             keep = shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
-            owner, start, count, gram = (x[keep] for x in (owner, start, count, gram))
+            found = tuple(x[keep] for x in found)
+            first = _first_of_runs(texts, found, length)
+            times = np.diff(np.append(first, len(found[0])))
+            owner, start, count, gram = (x[first] for x in found)
             data = [texts[o][s : s + c + length - 1] for o, s, c in zip(owner, start, count)]
-            columns = [batch["row"].to_numpy()[owner], start, count, gram, pa.array(data, pa.binary())]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["row", "start", "windows", "gram", "bytes"])
+            columns = [pa.array([rows[o] for o in owner], pa.binary()), *map(pa.array, (start + offsets[owner], count, times, gram)), pa.array(data, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "start", "windows", "times", "gram", "bytes"])
 
     return docs.select("row", "text").mapInArrow(run, STRETCHES)
 
 
-def _compare(pieces: DataFrame, length: int) -> DataFrame:
-    """Runs of windows (``low`` to ``high``) in distinct stretches that another one has too."""
+def _compare(units: DataFrame, length: int) -> DataFrame:
+    """Runs of windows (``low`` to ``high``) in distinct stretches that another one of their unit has too."""
 
     def runs(names: list[int], texts: list[bytes]) -> pa.RecordBatch:
         found = []
@@ -109,12 +150,16 @@ def _compare(pieces: DataFrame, length: int) -> DataFrame:
             edge = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0))
             found += [(name, a, b) for a, b in zip(edge[::2].tolist(), edge[1::2].tolist())]
         columns = zip(*found) if found else [[], [], []]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["content", "low", "high"])
+        kinds = pa.binary(), pa.int64(), pa.int64()
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["content", "low", "high"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, texts, size, unit = [], [], 0, None
+        names, texts, size, unit, last = [], [], 0, None, None
         for batch in batches:
             for name, text, own in zip(*(batch[c].to_pylist() for c in ("content", "bytes", "unit"))):
+                if (own, name) == last:  # repeated rows have the same places
+                    continue
+                last = own, name
                 if own != unit and size >= TRANSFORM_BYTES:
                     yield runs(names, texts)
                     names, texts, size = [], [], 0
@@ -125,8 +170,7 @@ def _compare(pieces: DataFrame, length: int) -> DataFrame:
         if names:
             yield runs(names, texts)
 
-    units = meet(pieces, "gram", "content", GROUP).select("content", "bytes", "unit")
-    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, "content long, low long, high long")
+    return units.repartition("unit").sortWithinPartitions("unit", "content").mapInArrow(run, "content binary, low long, high long")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -135,24 +179,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     Texts are UTF-8 bytes, and strings never reach from one document into another; they are
     judged on the input, so all copies go. Stretches of text that share their least gram
     meet in one task, which compares them by a suffix order. Equal stretches count as
-    repeated at once and are compared with the others only once.
+    repeated at once, by a hash of 128 bits, and are compared with the others only once.
 
     Returns ``doc_id``, ``n_bytes``, ``kept`` (binary) and ``removed`` (start and length of
     each maximal run). Null and short texts stay whole, as empty or as they are; repeated
     rows remove each other; an empty table gives no rows.
     """
-    read = docs.select("doc_id", whole_text().alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    found = _stretches(read, min_bytes).withColumn("content", F.xxhash64("bytes"))
-    found = saved(found, "stretches")
-    copies = found.groupBy("content").agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("high"))
-    copies = copies.filter("n > 1").select("content", F.lit(0).cast("long").alias("low"), "high")
-    mixed = found.groupBy("gram").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a < b").select("gram")
-    pieces = found.join(mixed, "gram").select("gram", "content", "bytes").dropDuplicates(["content"])
-    runs = saved(copies.union(_compare(saved(pieces, "pieces"), min_bytes)), "runs")
-    places = found.select("row", "start", "content").join(runs, "content")
-    spans = places.groupBy("row").agg(
-        F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("a"), (F.col("start") + F.col("high") + min_bytes - 1).alias("b")))).alias("spans")
-    )
+    spark = docs.sparkSession
+    digest = lambda column: F.unhex(F.md5(column))
+    name = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("text"))
+    read = docs.select("doc_id", whole_text().alias("text")).withColumn("row", digest(name))
+    found, stretch_folder = written(_stretches(read, min_bytes).withColumn("content", digest("bytes")), "stretches")
+    # One place of each distinct stretch stands for all; only its bytes are compared.
+    contents = found.groupBy("content", "gram", "windows").agg(F.sum("times").alias("n"), F.min(F.struct("row", "start")).alias("place"))
+    contents, content_folder = written(contents, "distinct-stretches")
+    copies = contents.filter("n > 1").select("content", F.lit(0).cast("long").alias("low"), F.col("windows").alias("high"))
+    units = meet(contents.select("content", "gram", "place.*"), "gram", "content", GROUP).select("row", "start", "unit")
+    compared = _compare(found.select("row", "start", "content", "bytes").join(units, ["row", "start"]).select("content", "bytes", "unit"), min_bytes)
+    runs, run_folder = written(copies.union(compared), "repeated-runs")
+    places = found.select("row", "start", "content", ((F.col("times") - 1) * F.col("windows")).alias("more")).join(runs, "content")
+    span = F.struct((F.col("start") + F.col("low")).alias("a"), (F.col("start") + F.col("more") + F.col("high") + min_bytes - 1).alias("b"))
+    spans = saved(places.groupBy("row").agg(F.array_sort(F.collect_set(span)).alias("spans")), "repeated-spans")
+    for folder in (stretch_folder, content_folder, run_folder):
+        discard(spark, folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):

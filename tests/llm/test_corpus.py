@@ -10,9 +10,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from apsight.llm import repeats
 from apsight.llm.benchmark_index import BenchmarkIndex
 from apsight.llm.components import connected_components
 from apsight.llm.decontamination import contaminated, drop_contaminated, find_contamination
@@ -158,7 +160,7 @@ def test_repeated_starts_match_counting():
         assert [x.tolist() for x in repeated_starts(texts, length)] == expected
 
 
-def test_repeats_match_a_scan_of_all_windows(docs, none, rows):
+def without_repeats(rows: list[tuple]) -> list[tuple]:
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     counts = Counter(t[i : i + 200] for _, t in texts for i in range(len(t) - 199))
     expected = []
@@ -168,11 +170,42 @@ def test_repeats_match_a_scan_of_all_windows(docs, none, rows):
             if counts[t[i : i + 200]] > 1:
                 gone[i : i + 200] = True
         expected.append((str(doc_id), len(t), bytes(np.frombuffer(t, np.uint8)[~gone])))
+    return sorted(expected)
+
+
+def test_repeats_match_a_scan_of_all_windows(docs, none, rows):
     found = [(str(r.doc_id), r.n_bytes, bytes(r.kept)) for r in remove_repeats(docs).collect()]
-    assert sorted(found) == sorted(expected)
+    assert sorted(found) == without_repeats(rows)
     assert remove_repeats(none).count() == 0
 
 
+def test_repeats_within_lines_of_one_character(spark):
+    unique = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    line = unique(70) + "\n"
+    texts = ["-" * 3000, unique(500) + "-" * 250 + unique(300), "=" * 201, "+" * 200, "." * 199, line * 9, unique(40) + line * 4, "xy" * 400 + unique(250)]
+    rows = list(enumerate(texts)) + [(0, texts[0])]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, bytes(r.kept)) for r in found) == without_repeats(rows)
+
+
+def test_a_long_line_of_one_character_takes_little_room(spark):
+    docs = spark.createDataFrame([(b"a", "-" * 1_500_000)], "row binary, text string")
+    assert repeats._stretches(docs, 200).agg(F.sum(F.length("bytes"))).first()[0] < 10_000
+
+
+def test_pieces_of_long_texts_hold_each_window_once():
+    text = "".join(draw.choices("abc é", k=2_500_000))
+    batch = pa.RecordBatch.from_pydict({"row": [b"a", b"b", b"c"], "text": [text, "short", "x" * 200]})
+    windows = {b"a": [], b"c": []}
+    for rows, starts, texts in repeats._segments([batch], 200):
+        for row, start, piece in zip(rows, starts.tolist(), texts):
+            assert piece == (text if row == b"a" else "x" * 200).encode()[start : start + len(piece)]
+            windows[row].append((start, start + len(piece) - 199))
+    assert windows[b"c"] == [(0, 1)] and len(windows[b"a"]) > 2
+    edges = [0, *(b for _, b in windows[b"a"])]
+    assert [a for a, _ in windows[b"a"]] == edges[:-1] and edges[-1] == len(text.encode()) - 199
+
+
 def test_sketches_compare_with_edits(docs, none, rows):
     found = {r.doc_id: r for r in compare_with_edits(docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).collect()}
     text = {r[0]: r[1] or "" for r in rows}
