@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from apsight.operators.areas import area_rollup
 from apsight.operators.neighbors import areas_within
+from apsight.session import written
 
 BOX = ("min_x", "max_x", "min_y", "max_y")
 
@@ -14,23 +15,31 @@ BOX = ("min_x", "max_x", "min_y", "max_y")
 def connected(nodes: DataFrame, links: DataFrame, groups: list[str]) -> DataFrame:
     """Add ``region_id``, the smallest ``block_id`` that can be reached, to each node.
 
-    ``links`` has ``a`` and ``b`` in both directions, within ``groups``. Every round a node takes
-    the smallest label around it and then that label's own label, so labels cross long chains
-    in few rounds.
+    ``links`` has ``a`` and ``b`` in both directions, within ``groups``. Large-star and small-star
+    steps alternate: each points a node's neighbours at the smallest of them, so the number of
+    steps grows with the logarithm of a region's size. Every step is a written table: the size
+    that Spark estimates for a checkpoint is a product over all joins before it, which after a
+    dozen steps is a number too long for the driver.
     """
-    labels = nodes.select(*groups, "block_id", F.col("block_id").alias("region_id")).checkpoint(eager=True)
+    edge = [*groups, "u", "v"]
+    edges = links.select(*groups, F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct()
+    edges, known = written(edges, "region-links")[0], None
     while True:
-        told = links.join(labels.withColumnRenamed("block_id", "b"), [*groups, "b"])
-        told = told.groupBy(*groups, F.col("a").alias("block_id")).agg(F.min("region_id").alias("told"))
-        lower = F.least("region_id", "told")
-        hooked = labels.join(told, [*groups, "block_id"], "left").select(*groups, "block_id", F.col("region_id").alias("old"), lower.alias("label"))
-        beyond = hooked.select(*groups, F.col("block_id").alias("label"), F.col("label").alias("further"))
-        moved = hooked.join(beyond, [*groups, "label"], "left").select(
-            *groups, "block_id", F.least("label", "further").alias("region_id"), "old"
-        ).checkpoint(eager=True)
-        labels = moved.drop("old")
-        if moved.filter("region_id != old").isEmpty():
-            return labels
+        now = tuple(edges.agg(F.count("u"), F.sum(F.xxhash64(*edge).cast("decimal(38,0)"))).first())
+        if now == known or not now[0]:
+            break
+        known = now
+        # Large star: larger neighbours point at the smallest of the node and its neighbours.
+        both = edges.union(edges.select(*groups, "v", "u"))
+        least = both.groupBy(*groups, "u").agg(F.min("v").alias("m")).select(*groups, "u", F.least("u", "m").alias("m"))
+        large = both.join(least, [*groups, "u"]).filter("v > u").select(*groups, F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # Small star: the node and its smaller neighbours point at the smallest of them.
+        least = large.groupBy(*groups, "u").agg(F.min("v").alias("m"))
+        small = large.join(least, [*groups, "u"]).filter("v > m").select(*groups, "v", "m")
+        edges = written(small.union(least).toDF(*edge).distinct(), "region-links")[0]
+    found = edges.select(*groups, F.col("u").alias("block_id"), F.col("v").alias("region_id"))
+    found = nodes.select(*groups, "block_id").join(found, [*groups, "block_id"], "left")
+    return found.withColumn("region_id", F.coalesce("region_id", "block_id"))
 
 
 def vendor_regions(georef: DataFrame, layer: DataFrame, vendors: list[str], lift: float = 1.5, gap: float = 200.0) -> DataFrame:

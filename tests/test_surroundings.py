@@ -143,6 +143,14 @@ def test_a_long_chain_is_one_region(spark):
     assert found == {("v", i): 0 if i < 61 else 61 for i in range(62)} | {("w", 5): 5, ("w", 6): 5, ("w", 7): 7}
 
 
+def test_the_estimated_size_of_regions_stays_a_short_number(spark):
+    links = spark.range(200).selectExpr("'v' AS vendor", "id AS a", "id + 1 AS b")
+    links = links.union(links.select("vendor", "b", "a"))
+    found = connected(spark.range(201).selectExpr("'v' AS vendor", "id AS block_id"), links, ["vendor"])
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 256
+    assert found.filter("region_id != 0").isEmpty()
+
+
 def test_regions_equal_a_graph_search(spark, small, rows, boxes):
     networks = defaultdict(set)
     for r in rows:
