@@ -301,3 +301,23 @@ def test_trees_are_fitted_on_a_bounded_sample(spark):
     params = model.BoostingParams(max_rows=500, max_iter=2)
     found = model.predict(model.fit_or_load(spark, rows, params, "sampled", "made-up"), rows)
     assert model.accuracy(found).first().accuracy > 0.98
+
+
+def test_small_training_tables_are_fitted_in_few_tasks(spark, monkeypatch):
+    from apsight.operators import model
+
+    tasks = []
+
+    class Fitted(Exception):
+        pass
+
+    class Trees:
+        def fit(self, data):
+            tasks.append(data.rdd.getNumPartitions())
+            raise Fitted
+
+    monkeypatch.setattr(model, "classifier", lambda params: Trees())
+    rows = spark.range(0, 400, 1, 40).selectExpr("array(double(id)) AS features", "double(id % 2) AS label")
+    with pytest.raises(Fitted):
+        model.fit_or_load(spark, rows, model.BoostingParams(), "few_tasks", "none")
+    assert tasks == [1]
