@@ -52,18 +52,26 @@ def area_vendor_share(georef: DataFrame) -> DataFrame:
 
 
 def area_rollup(georef: DataFrame) -> DataFrame:
-    """Counts and shares at city, commune, zone and block level in one grouping-sets pass.
+    """Counts and shares at city, commune, zone and block level.
 
-    Rows are reduced to distinct networks per block before each is copied for every level.
-
-    Every grouping set carries snapshot and vendor; a device in several blocks
-    counts once at each coarser level.
+    Every grouping set carries snapshot and vendor; a device in several blocks counts once at
+    each coarser level. Each device's blocks are put in order of their areas, and it counts for
+    a level in the first of its blocks there. So the facts are grouped by block once, and the
+    coarser levels are sums over that small table.
     """
     keys = ["commune_code", "zone", "block_id"]
-    sets = [[F.col("snapshot"), F.col("vendor"), *[F.col(k) for k in lk]] for _, lk in LEVELS]
     networks = georef.select("snapshot", "vendor", *keys, "bssid").distinct()
-    grouped = networks.groupingSets(sets, "snapshot", "vendor", *keys).agg(
-        F.count_distinct("bssid").alias("n_networks"),
+    blocks = Window.partitionBy("snapshot", "vendor", "bssid").orderBy(*keys)
+
+    def first(*area: str) -> F.Column:
+        here = F.struct(F.lit(True), *area)
+        return ~here.eqNullSafe(F.lag(here).over(blocks)) & F.col("bssid").isNotNull()
+
+    firsts = {f"_n_{level}": first(*area) for level, area in LEVELS[:-1]} | {"_n_block": F.col("bssid").isNotNull()}
+    counts = networks.withColumns(firsts).groupBy("snapshot", "vendor", *keys).agg(*[F.count_if(c).alias(c) for c in firsts])
+    sets = [[F.col("snapshot"), F.col("vendor"), *[F.col(k) for k in lk]] for _, lk in LEVELS]
+    grouped = counts.groupingSets(sets, "snapshot", "vendor", *keys).agg(
+        *[F.sum(c).alias(c) for c in firsts],
         F.grouping("commune_code").alias("_g_commune"),
         F.grouping("zone").alias("_g_zone"),
         F.grouping("block_id").alias("_g_block"),
@@ -74,7 +82,8 @@ def area_rollup(georef: DataFrame) -> DataFrame:
         .when(F.col("_g_block") == 1, "zone")
         .otherwise("block")
     )
-    grouped = grouped.withColumn("level", level)
+    n = F.coalesce(*[F.when(F.col("level") == name, F.col(f"_n_{name}")) for name, _ in LEVELS])
+    grouped = grouped.withColumn("level", level).withColumn("n_networks", n)
     out = with_area_share(grouped, ["level", "snapshot", "commune_code", "zone", "block_id"])
     return out.select(
         "level", "snapshot", "commune_code", "zone", "block_id", "vendor", "n_networks", "n_area", "share"

@@ -35,6 +35,15 @@ def layer(spark, small):
     return Dataset(spark, small).layer()
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_networks_are_not_copied_for_every_level(spark, small):
+    copies = [line for line in plan_of(areas.area_rollup(spark, small)).splitlines() if "Expand" in line]
+    assert copies and not any("bssid" in line for line in copies)
+
+
 def haversine(a, b):
     (y1, x1), (y2, x2) = [tuple(map(math.radians, p)) for p in (a, b)]
     h = math.sin((y2 - y1) / 2) ** 2 + math.cos(y1) * math.cos(y2) * math.sin((x2 - x1) / 2) ** 2
