@@ -44,6 +44,11 @@ def test_networks_are_not_copied_for_every_level(spark, small):
     assert copies and not any("bssid" in line for line in copies)
 
 
+def test_networks_of_one_block_are_counted_before_neighbors_are_told(spark, small):
+    told = plan_of(areas.area_neighbor_features(spark, small)).split("Join", 1)
+    assert "bssid" not in told[0] and "count(1)" in told[1]
+
+
 def haversine(a, b):
     (y1, x1), (y2, x2) = [tuple(map(math.radians, p)) for p in (a, b)]
     h = math.sin((y2 - y1) / 2) ** 2 + math.cos(y1) * math.cos(y2) * math.sin((x2 - x1) / 2) ** 2
