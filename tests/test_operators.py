@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from apsight.functions.geometry import make_point
-from apsight.operators import encoding, splits
+from apsight.operators import encoding, model, splits
 from apsight.operators.row_features import (
     difference_columns,
     difference_table_columns,
@@ -321,3 +322,21 @@ def test_small_training_tables_are_fitted_in_few_tasks(spark, monkeypatch):
     with pytest.raises(Fitted):
         model.fit_or_load(spark, rows, model.BoostingParams(), "few_tasks", "none")
     assert tasks == [1]
+
+
+@pytest.mark.parametrize("mixed", [False, True])
+def test_few_rows_give_the_trees_of_all_rows_only_when_one_tree_separates_the_labels(spark, mixed):
+    a, b = F.col("id") % 3 == 0, F.col("id") % 5 == 0
+    label = a & ~b if not mixed else (a & ~b) | (F.col("id") % 7 == 0)
+    features = F.array(*[F.pmod(F.xxhash64("id"), F.lit(997)).cast("double"), a.cast("double"), b.cast("double")])
+    rows = spark.range(4000).select(features.alias("features"), label.cast("double").alias("label"))
+    params = model.BoostingParams(max_iter=6)
+    whole = model.classifier(params).fit(model.as_vectors(rows))
+    few = model.separating_rows(model.classifier(replace(params, max_iter=1)).fit(model.as_vectors(rows)), rows, params)
+    if mixed:
+        assert few is None
+        return
+    assert few.agg(F.sum("weight")).first()[0] == 4000 and few.count() <= 8 * params.min_instances_per_node
+    short = model.classifier(params).setWeightCol("weight").fit(model.as_vectors(few))
+    chances = [[r.probability for r in model.predict(m, rows).select("probability").collect()] for m in (whole, short)]
+    assert chances[0] == pytest.approx(chances[1], abs=1e-12)
