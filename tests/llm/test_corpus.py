@@ -364,3 +364,17 @@ def test_toxicity_learns_from_labels(spark, docs, none):
     assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(300, 400))
     assert all(0 <= r.score <= 1 for r in score_toxicity(docs, model).collect())
     assert train_toxicity_model(labelled, labelled.filter("toxic = 0")) is None and score_toxicity(none, model).count() == 0
+
+
+def test_few_texts_are_cut_into_pieces_at_a_time(tokenizer, monkeypatch):
+    from apsight.llm import tokens
+
+    texts = [f"word{i} of  text {i}.\nNext" for i in range(40)] + ["", "x" * 300]
+    coder = tokens.WordEncoder(tokenizer)
+    whole = coder._ids(texts)
+    together = []
+    learn = coder._learn
+    monkeypatch.setattr(tokens, "CUT_TOGETHER", 100)
+    monkeypatch.setattr(coder, "_learn", lambda pieces: (together.append(sum(map(len, pieces))), learn(pieces)))
+    assert coder.encode(texts) == whole
+    assert len(together) > 5 and max(together) < 500
