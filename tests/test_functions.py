@@ -10,6 +10,7 @@ from apsight.functions.coords import parse_decimal
 from apsight.functions.geometry import close_rings, point_wkt, strictly_inside
 from apsight.functions.mac import mac_prefix, mac_suffix
 from apsight.functions.rounding import round_half_up
+from apsight.sources.dumps import bbox_filter, validate_coordinates
 
 
 def test_mac_split_keeps_text_as_stored(spark):
@@ -96,3 +97,14 @@ def test_close_rings_appends_first_point(spark):
     df = spark.range(1).select(close_rings(_rings_literal(open_ring)).alias("r"))
     ring = df.first()["r"][0]
     assert [(p["x"], p["y"]) for p in ring] == [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)]
+
+
+def test_coordinate_text_is_matched_once_per_row(spark, capsys):
+    rows = spark.createDataFrame([(" -33.401 ", "-70.6"), ("-33,4", "-70.6"), ("-10", "-70.6")], "lat string, lon string")
+    valid, _ = validate_coordinates(rows)
+    placed = bbox_filter(valid)
+    assert [(r.lat, r.lon) for r in placed.collect()] == [(-33.401, -70.6)]
+    capsys.readouterr()
+    placed.explain("cost")
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[0]
+    assert plan.count("RLIKE") == 2
