@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from apsight.plans import areas, ingest
+from apsight.operators import row_features
+from apsight.plans import areas, ingest, row_flow
+from apsight.plans.inputs import Dataset
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -46,3 +49,7 @@ def test_dimensions_are_broadcast_and_scans_pruned(spark, small):
     assert "ReadSchema: struct<manzent:bigint,des_comu:string,cod_zon:bigint,cod_ent:bigint,rings" in plan
     # The registry scan pushes the assignment-marker filter down.
     assert "StringContains(line,(base 16))" in plan
+
+
+def test_comparison_totals_are_summed_once(spark, small):
+    assert "ubquery" not in _explain(row_flow.difference_table(Dataset(spark, small)), "simple")
