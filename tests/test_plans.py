@@ -53,3 +53,9 @@ def test_dimensions_are_broadcast_and_scans_pruned(spark, small):
 
 def test_comparison_totals_are_summed_once(spark, small):
     assert "ubquery" not in _explain(row_flow.difference_table(Dataset(spark, small)), "simple")
+
+
+def test_model_table_keeps_only_what_it_returns(spark, small):
+    table = row_flow.model_table_full(Dataset(spark, small))
+    stored = table._jdf.queryExecution().optimizedPlan().collectLeaves().head().output().size()
+    assert stored == len(row_flow.model_table_columns())
