@@ -51,6 +51,16 @@ def test_dimensions_are_broadcast_and_scans_pruned(spark, small):
     assert "StringContains(line,(base 16))" in plan
 
 
+def test_flags_are_added_after_repeats_are_removed(spark):
+    row = (1, "O", "N", "Cisco Systems, Inc", 1, "C", 1, 1, "POINT (0 0)")
+    columns = "id long, oui string, nic string, vendor string, block_id long, commune string, zone long, block long, wkt string"
+    rows = spark.createDataFrame([row, row], columns)
+    features = row_features.snapshot_features(rows, 2018)
+    # The share counts repeated rows, the table holds them once.
+    assert [(r.id, r.q2018_Cisco_Systems_Inc, r.p2018_Cisco_Systems_Inc) for r in features.collect()] == [(1, 1, 0.5)]
+    assert not [keys for keys in re.findall(r"keys=\[(.*?)\]", _explain(features, "simple")) if "Cisco" in keys]
+
+
 def test_comparison_totals_are_summed_once(spark, small):
     assert "ubquery" not in _explain(row_flow.difference_table(Dataset(spark, small)), "simple")
 
