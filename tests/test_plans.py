@@ -51,6 +51,16 @@ def test_dimensions_are_broadcast_and_scans_pruned(spark, small):
     assert "StringContains(line,(base 16))" in plan
 
 
+def test_new_rows_are_found_without_a_join(spark):
+    columns = "id long, vendor string, {} double"
+    after = spark.createDataFrame([(1, None, 0.5), (1, None, 0.5), (2, "A", None), (3, "A", 1.0), (3, "A", 1.0)], columns.format("p_after"))
+    before = spark.createDataFrame([(1, None, 0.5), (2, "A", 0.0), (4, "A", 1.0)], columns.format("p_before"))
+    new = row_features.snapshot_except(after, before)
+    assert new.columns == after.columns
+    assert sorted(map(tuple, new.collect())) == [(2, "A", None), (3, "A", 1.0)]
+    assert "Join" not in _explain(new, "simple")
+
+
 def test_flags_are_added_after_repeats_are_removed(spark):
     row = (1, "O", "N", "Cisco Systems, Inc", 1, "C", 1, 1, "POINT (0 0)")
     columns = "id long, oui string, nic string, vendor string, block_id long, commune string, zone long, block long, wkt string"
