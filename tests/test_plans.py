@@ -71,6 +71,13 @@ def test_flags_are_added_after_repeats_are_removed(spark):
     assert not [keys for keys in re.findall(r"keys=\[(.*?)\]", _explain(features, "simple")) if "Cisco" in keys]
 
 
+def test_compared_rows_are_placed_once(spark, small):
+    ds = Dataset(spark, small)
+    pair = row_flow.georeferenced_pair(ds)
+    assert row_flow.georeferenced_pair(ds) is pair
+    assert pair.columns == ["snapshot", *row_features.ROW_KEY_COLUMNS]
+
+
 def test_comparison_totals_are_summed_once(spark, small):
     assert "ubquery" not in _explain(row_flow.difference_table(Dataset(spark, small)), "simple")
 
