@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apsight.functions.geometry import great_circle
+from apsight.session import shuffle_partitions
 from apsight.settings import AFTER, BEFORE, TRACKED_VENDORS
 
 # Area hierarchy from coarse to fine: each level adds its key to the parent's.
@@ -68,7 +69,10 @@ def area_rollup(georef: DataFrame) -> DataFrame:
         return ~here.eqNullSafe(F.lag(here).over(blocks)) & F.col("bssid").isNotNull()
 
     firsts = {f"_n_{level}": first(*area) for level, area in LEVELS[:-1]} | {"_n_block": F.col("bssid").isNotNull()}
-    counts = networks.withColumns(firsts).groupBy("snapshot", "vendor", *keys).agg(*[F.count_if(c).alias(c) for c in firsts])
+    # Few networks share both block and vendor, so counting before the move would save little. The number of
+    # partitions is given, since small parts put together would take much memory once they are unpacked and counted.
+    placed = networks.withColumns(firsts).drop("bssid").repartition(shuffle_partitions(georef), "snapshot", "vendor", *keys)
+    counts = placed.groupBy("snapshot", "vendor", *keys).agg(*[F.count_if(c).alias(c) for c in firsts])
     sets = [[F.col("snapshot"), F.col("vendor"), *[F.col(k) for k in lk]] for _, lk in LEVELS]
     grouped = counts.groupingSets(sets, "snapshot", "vendor", *keys).agg(
         *[F.sum(c).alias(c) for c in firsts],

@@ -44,6 +44,12 @@ def test_networks_are_not_copied_for_every_level(spark, small):
     assert copies and not any("bssid" in line for line in copies)
 
 
+def test_blocks_are_counted_in_all_shuffle_partitions(spark, small):
+    moved = [line for line in plan_of(areas.area_rollup(spark, small)).splitlines() if "Repartition" in line]
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert any("vendor" in line and "bssid" not in line and line.endswith(f", {parts}") for line in moved)
+
+
 def test_networks_of_one_block_are_counted_before_neighbors_are_told(spark, small):
     told = plan_of(areas.area_neighbor_features(spark, small)).split("Join", 1)
     assert "bssid" not in told[0] and "count(1)" in told[1]
