@@ -264,46 +264,53 @@ def moved_devices(georef: DataFrame, before: int = BEFORE, after: int = AFTER) -
     )
 
 
-def level_changes(rollup: DataFrame, before: int, after: int) -> DataFrame:
-    """Count and share change of each vendor between two snapshots of an area roll-up.
+def level_changes(rollup: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """Count and share change of each vendor between pairs of snapshots of an area roll-up.
 
+    All pairs come from one table with a count per snapshot, so the roll-up is read and moved once.
     Area totals are window sums over the (area, vendor) rows.  Shares are null where the area
     has no network in that snapshot, and 0 where only the vendor is absent.
     """
     area = ["level", "commune_code", "zone", "block_id"]
-    pivoted = _pivot_snapshots(rollup.filter(F.col("snapshot").isin(before, after)), [*area, "vendor"], before, after)
+    snapshots = sorted({s for pair in pairs for s in pair})
+    # Null where the vendor has no row in that snapshot.
+    counts = [F.sum(F.when(F.col("snapshot") == s, F.col("n_networks"))).alias(f"_n_{s}") for s in snapshots]
+    placed = rollup.filter(F.col("snapshot").isin(*snapshots)).repartition(shuffle_partitions(rollup), *area)
     w = Window.partitionBy(*area)
-    out = pivoted.withColumn("total_before", F.sum("n_before").over(w)).withColumn(
-        "total_after", F.sum("n_after").over(w)
-    )
+    counted = placed.groupBy(*area, "vendor").agg(*counts).withColumns({f"_total_{s}": F.sum(f"_n_{s}").over(w) for s in snapshots})
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
+    changes = [
+        F.when(
+            F.coalesce(f"_n_{before}", f"_n_{after}").isNotNull(),
+            F.struct(
+                F.lit(before).alias("before"), F.lit(after).alias("after"),
+                count(f"_n_{before}").alias("n_before"), count(f"_n_{after}").alias("n_after"),
+                count(f"_total_{before}").alias("total_before"), count(f"_total_{after}").alias("total_after"),
+            ),
+        )
+        for before, after in pairs
+    ]
+    out = counted.select(*area, "vendor", F.inline(F.array_compact(F.array(*changes))))
     share_before = F.when(F.col("total_before") > 0, F.col("n_before") / F.col("total_before"))
     share_after = F.when(F.col("total_after") > 0, F.col("n_after") / F.col("total_after"))
     return out.select(
-        *area, "vendor",
-        F.col("n_before").cast("long"), F.col("n_after").cast("long"),
-        F.col("total_before").cast("long"), F.col("total_after").cast("long"),
+        "before", "after", *area, "vendor", "n_before", "n_after", "total_before", "total_after",
+        (F.col("n_after") - F.col("n_before")).alias("count_change"),
         share_before.alias("share_before"), share_after.alias("share_after"),
-        (F.col("n_after") - F.col("n_before")).cast("long").alias("count_change"),
         (share_after - share_before).alias("share_change"),
     )
 
 
 def area_level_change(georef: DataFrame, before: int = BEFORE, after: int = AFTER) -> DataFrame:
     """Count and share change of each vendor between two snapshots at every area level."""
-    return level_changes(area_rollup(georef.filter(F.col("snapshot").isin(before, after))), before, after)
+    changes = level_changes(area_rollup(georef.filter(F.col("snapshot").isin(before, after))), [(before, after)])
+    columns = ["level", "commune_code", "zone", "block_id", "vendor", "n_before", "n_after", "total_before", "total_after"]
+    return changes.select(*columns, "share_before", "share_after", "count_change", "share_change")
 
 
 def vendor_changes(georef: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
-    """The changes of :func:`level_changes` for several pairs of snapshots, from one roll-up.
-
-    The roll-up is kept by a checkpoint, since every pair reads it.
-    """
-    rollup = area_rollup(georef).checkpoint(eager=True)
-    found = None
-    for before, after in pairs:
-        change = level_changes(rollup, before, after).select(F.lit(before).alias("before"), F.lit(after).alias("after"), "*")
-        found = change if found is None else found.unionByName(change)
-    return found
+    """The changes of :func:`level_changes` for several pairs of snapshots, from one roll-up."""
+    return level_changes(area_rollup(georef), pairs)
 
 
 def mobile_networks(observations: DataFrame, span: float = 1000.0) -> DataFrame:

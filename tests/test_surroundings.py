@@ -50,6 +50,11 @@ def test_blocks_are_counted_in_all_shuffle_partitions(spark, small):
     assert any("vendor" in line and "bssid" not in line and line.endswith(f", {parts}") for line in moved)
 
 
+def test_changes_between_dumps_come_from_one_table_of_counts(spark, small):
+    plan = plan_of(areas.vendor_change_between_dumps(spark, small))
+    assert "Union" not in plan.split("Expand")[0] and "Generate inline" in plan
+
+
 def test_networks_of_one_block_are_counted_before_neighbors_are_told(spark, small):
     told = plan_of(areas.area_neighbor_features(spark, small)).split("Join", 1)
     assert "bssid" not in told[0] and "count(1)" in told[1]
